@@ -44,8 +44,13 @@ def flag(cond: Column) -> Column:
 
 
 def round_half_up(c: Column, places: int) -> Column:
-    """Round half away from zero on the value's decimal form."""
-    return F.round(c, places)
+    """Round half away from zero, as on the decimal value the figure stands for.
+
+    The double is first brought to 10 decimal places, which removes binary noise
+    such as 22.33 / 40 = 0.55824999...; the exact quotient 0.55825 then rounds
+    to 0.5583 as intended.
+    """
+    return F.round(c.cast("decimal(38,10)"), places).cast("double")
 
 
 def ratio(num: Column, den: Column, places: int, scale: float = 1.0) -> Column:

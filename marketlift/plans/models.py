@@ -75,6 +75,16 @@ LIFT_COLUMNS = [
     "has_multiple_baseline_methods", "dq_orphaned_retailer_id", "dq_orphaned_product_key",
 ]
 
+FCT_POS_COLUMNS = [
+    "pos_id", "retailer_id", "product_key_raw", "week_start_date", "units_sold", "gross_sales",
+    "inventory_units", "regular_price", "promo_price", "on_hand_status", "region", "country",
+    "is_promo_week", "is_oos", "is_low_stock", "is_return_adjustment", "dq_product_key_is_sku",
+    "dq_orphaned_product_key", "dq_orphaned_retailer_id", "dq_units_sales_sign_mismatch",
+    "dq_duplicate_grain", "product_id", "product_key_resolution_method",
+    "product_key_is_resolvable", "promo_type", "expected_discount_pct", "funding_source",
+    "is_confirmed_promo_week",
+]
+
 WEEKLY_SPEND_COLUMNS = [
     "campaign_id", "week_start_date", "weekly_spend", "weekly_impressions", "weekly_clicks",
     "weekly_conversions", "weekly_revenue_attributed", "weekly_cpm", "weekly_roas",
@@ -217,6 +227,19 @@ class Models:
             return self.store.write(name, df)
         return df
 
+    def publish(self, name: str, df: DataFrame | None = None) -> DataFrame:
+        """Write a model (or ``df`` under that name) to the store and return it read back.
+
+        A model already written because other models reuse it is not written again.
+        """
+        if df is None:
+            df = self.table(name)
+            if name in self.keep:
+                return df
+        if self.store is None:
+            raise RuntimeError("publishing needs a table store")
+        return self.store.write(name, df)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -383,7 +406,7 @@ class Models:
             "is_confirmed_promo_week",
             flag((F.col("is_promo_week") == 1) | (F.col("__promo_hit") == 1)),
         )
-        return df.drop("__promo_hit", "promo_start_date", "promo_end_date")
+        return df.select(*FCT_POS_COLUMNS)
 
     @cached_property
     def fct_pos_baseline(self) -> DataFrame:
