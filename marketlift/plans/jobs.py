@@ -120,3 +120,109 @@ def rpt_marketing_effectiveness(spark, location):
 def dq_summary(spark, location):
     out = _publish(spark, location, "mart_data_quality_summary")
     return out.orderBy("source_table", "dq_flag")
+
+
+# -- analyses ----------------------------------------------------------------------------
+def _models(spark: SparkSession, location: str, purpose: str) -> Models:
+    return open_models(spark, location, purpose=purpose)
+
+
+def campaign_weekly_spend(spark, location):
+    return _models(spark, location, "weekly_spend").campaign_weekly_spend("project")
+
+
+def campaign_weekly_spend_iso(spark, location):
+    return _models(spark, location, "weekly_spend_iso").campaign_weekly_spend("iso")
+
+
+def campaign_weekly_funnel(spark, location):
+    return _models(spark, location, "weekly_funnel").campaign_weekly_funnel("project")
+
+
+def _analysis(name: str, purpose: str | None = None, write: bool = False, **params):
+    from marketlift.plans import analysis
+
+    fn = getattr(analysis, name)
+
+    def job(spark: SparkSession, location: str) -> DataFrame:
+        m = _models(spark, location, purpose or name)
+        out = fn(m, **params)
+        return m.store.write(name, out) if write else out
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+campaign_efficiency = _analysis("campaign_efficiency")
+headline_lift = _analysis("headline_lift")
+average_selling_price = _analysis("average_selling_price")
+attributed_vs_pos = _analysis("attributed_vs_pos")
+quarantine_unresolvable_rows = _analysis("quarantine_unresolvable_rows", write=True)
+promote_approved_suggestions = _analysis("promote_approved_suggestions", write=True)
+unmapped_event_volume = _analysis("unmapped_event_volume")
+approx_distinct_products_per_retailer = _analysis("approx_distinct_products_per_retailer")
+approx_weekly_units_quantiles = _analysis("approx_weekly_units_quantiles")
+approx_weekly_spend_percentiles = _analysis("approx_weekly_spend_percentiles")
+taxonomy_match_candidates = _analysis("taxonomy_match_candidates")
+monthly_platform_spend = _analysis("monthly_platform_spend")
+category_weekly_sales = _analysis("category_weekly_sales")
+campaign_funnel_rates = _analysis("campaign_funnel_rates")
+top_campaigns_by_clean_lift = _analysis("top_campaigns_by_clean_lift")
+stock_status_share = _analysis("stock_status_share")
+return_adjustment_report = _analysis("return_adjustment_report")
+unmapped_taxonomy_values = _analysis("unmapped_taxonomy_values")
+suggestion_review_queue = _analysis("suggestion_review_queue")
+resolution_coverage = _analysis("resolution_coverage")
+promo_week_uplift = _analysis("promo_week_uplift")
+compute_baselines = _analysis("compute_baselines")
+retailer_match_candidates = _analysis("retailer_match_candidates")
+retailer_duplicate_clusters = _analysis("retailer_duplicate_clusters")
+pos_sales_spikes = _analysis("pos_sales_spikes")
+retailer_reporting_gaps = _analysis("retailer_reporting_gaps")
+orphan_key_report = _analysis("orphan_key_report")
+promo_overlap_report = _analysis("promo_overlap_report")
+baseline_method_conflicts = _analysis("baseline_method_conflicts")
+late_pos_rows = _analysis("late_pos_rows")
+late_performance_rows = _analysis("late_performance_rows")
+pos_grain_violations = _analysis("pos_grain_violations")
+
+
+def validate_raw_tables(spark: SparkSession, location: str) -> DataFrame:
+    """One verdict per expected raw table (existence, columns, types)."""
+    return raw_sources.validate_raw_tables(spark, location)
+
+
+# -- full builds and checks -------------------------------------------------------------------
+def build_all_models(spark: SparkSession, location: str) -> DataFrame:
+    from marketlift.plans import build
+
+    return build.build_all_models(spark, location)
+
+
+def _built_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    from marketlift.plans import build
+
+    published, _ = build.build_models(
+        spark, build.RawSource(location), build.default_warehouse(spark, location)
+    )
+    return published
+
+
+def check_keys(spark: SparkSession, location: str) -> DataFrame:
+    from marketlift.plans import checks
+
+    return checks.check_keys(_built_tables(spark, location))
+
+
+def check_values(spark: SparkSession, location: str) -> DataFrame:
+    from marketlift.plans import checks
+
+    return checks.check_values(_built_tables(spark, location))
+
+
+def run_data_tests(spark: SparkSession, location: str) -> DataFrame:
+    from marketlift.plans import checks
+
+    results = checks.run_data_tests(_built_tables(spark, location))
+    return Workspace(spark, "data_tests").write("data_test_results", results)
