@@ -67,3 +67,30 @@ def flag_multiple_values(
         any_null = F.col(k).isNull() if any_null is None else any_null | F.col(k).isNull()
     value = F.when(any_null, 0).when(F.col("__multi"), 1).otherwise(0)
     return joined.withColumn(flag_col, value).drop("__multi")
+
+
+def merge_keep_first(
+    state: DataFrame | None,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    count_col: str = "__rows",
+) -> DataFrame:
+    """Merge new rows into a keep-first state.
+
+    ``state`` holds one row per key with ``count_col`` = raw rows seen so far;
+    ``batch`` holds raw rows. The result is what ``keep_first`` with counts gives
+    over all rows seen, because the minimum and the count are both associative.
+    """
+    rows = batch.withColumn(count_col, F.lit(1).cast("long"))
+    if state is not None:
+        rows = state.select(*rows.columns).unionByName(rows)
+    others = [c for c in rows.columns if c not in keys and c != count_col]
+    winner = F.struct(
+        *[o.alias(f"__o{i}") for i, o in enumerate(order)], *[F.col(c) for c in others]
+    )
+    out = rows.groupBy(*keys).agg(F.min(winner).alias("__w"), F.sum(count_col).alias(count_col))
+    return out.select(
+        *[F.col(c) if c in keys else F.col(f"__w.{c}").alias(c) for c in rows.columns if c != count_col],
+        F.col(count_col).cast("long"),
+    )

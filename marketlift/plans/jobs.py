@@ -226,3 +226,51 @@ def run_data_tests(spark: SparkSession, location: str) -> DataFrame:
 
     results = checks.run_data_tests(_built_tables(spark, location))
     return Workspace(spark, "data_tests").write("data_test_results", results)
+
+
+# -- incremental maintenance ----------------------------------------------------------------
+def upsert_marketing_performance(spark: SparkSession, location: str, days_per_commit: int = 128) -> DataFrame:
+    """Merge the performance loads day by day into a stored staged table."""
+    from marketlift.plans.incremental import performance_upsert
+
+    m = open_models(spark, location, purpose="performance_upsert")
+    return performance_upsert(spark, m, f"{m.store.root}/state", days_per_commit)
+
+
+def upsert_pos_weekly(spark: SparkSession, location: str, days_per_commit: int = 128) -> DataFrame:
+    """Merge the point-of-sale loads day by day into a stored staged table."""
+    from marketlift.plans.incremental import pos_upsert
+
+    m = open_models(spark, location, purpose="pos_upsert")
+    return pos_upsert(spark, m, f"{m.store.root}/state", days_per_commit)
+
+
+def incremental_lift_refresh(spark: SparkSession, location: str, days_per_commit: int = 128) -> DataFrame:
+    """Keep a stored lift table current as point-of-sale loads arrive."""
+    from marketlift.plans.incremental import lift_refresh
+
+    m = open_models(spark, location, purpose="lift_refresh")
+    return lift_refresh(spark, m, f"{m.store.root}/state", days_per_commit)
+
+
+def rebuild_pos_weeks(spark: SparkSession, location: str, from_week: str = "2024-01-01",
+                      to_week: str = "2024-03-25") -> DataFrame:
+    """Rebuild the weeks from_week..to_week of the stored point-of-sale fact."""
+    import datetime as dt
+
+    from marketlift.plans import build
+    from marketlift.plans.incremental import rebuild_pos_weeks as rebuild
+    from marketlift.sources.store import TableStore
+
+    source = build.RawSource(location)
+    warehouse = build.default_warehouse(spark, location)
+    needed = ("stg_taxonomy_lookup", "stg_products", "stg_campaigns", "stg_pos_weekly",
+              "stg_pos_baseline", "stg_promo_calendar", "int_product_key_resolution", "fct_pos_weekly")
+    published, _ = build.build_models(spark, source, warehouse, tables=needed)
+    m = Models(spark, source.read_all(spark))
+    for name, df in published.items():
+        m.__dict__[name] = df
+    store = TableStore(spark, warehouse)
+    sig = build.table_signatures(store, source, m.settings)["fct_pos_weekly"]
+    return rebuild(m, published["fct_pos_weekly"], dt.date.fromisoformat(from_week),
+                   dt.date.fromisoformat(to_week), store, sig)

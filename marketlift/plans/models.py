@@ -33,7 +33,8 @@ from marketlift.sources.store import TableStore
 
 # Tables written to the store when one is given, because several models read them.
 REUSED_TABLES = frozenset(
-    {"int_product_key_resolution", "dim_campaign", "fct_pos_weekly", "fct_marketing_lift"}
+    {"int_product_key_resolution", "dim_campaign", "fct_pos_weekly", "fct_marketing_lift",
+     "selected_baseline"}
 )
 
 MODEL_TABLES: tuple[str, ...] = (
@@ -432,7 +433,7 @@ class Models:
             "baseline_method", "seasonality_index", "dq_null_avg_units",
             "has_multiple_baseline_methods",
         )
-        return keep_first(
+        best = keep_first(
             usable,
             ["retailer_id", "product_id"],
             [
@@ -441,6 +442,7 @@ class Models:
                 F.col("baseline_id"),
             ],
         )
+        return self._kept("selected_baseline", best)
 
     def lift_rows(self, pos_fact: DataFrame) -> DataFrame:
         """Lift rows for the given point-of-sale fact rows (all campaigns and baselines)."""
