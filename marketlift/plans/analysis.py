@@ -726,3 +726,21 @@ def retailer_duplicate_clusters(m: Models) -> DataFrame:
         F.col("node").alias("retailer_id"), F.col("label").alias("cluster_id"),
         F.col("cluster_size").cast("long"),
     )
+
+
+def compare_dq_snapshots(current: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Each counter now and in the previous snapshot (absent counts as 0), flagged when it rose."""
+    keys = ["source_table", "dq_flag"]
+    cur = current.select(*keys, F.col("count_flagged").alias("current_count"))
+    if previous is None:
+        both = cur.withColumn("previous_count", F.lit(0).cast("long"))
+    else:
+        prev = previous.select(*keys, F.col("count_flagged").alias("previous_count"))
+        both = cur.join(prev, keys, "full_outer")
+    both = both.select(
+        *keys,
+        F.coalesce("previous_count", F.lit(0)).cast("long").alias("previous_count"),
+        F.coalesce("current_count", F.lit(0)).cast("long").alias("current_count"),
+    )
+    change = F.col("current_count") - F.col("previous_count")
+    return both.withColumns({"change": change, "rose": flag(change > 0)})

@@ -274,3 +274,44 @@ def rebuild_pos_weeks(spark: SparkSession, location: str, from_week: str = "2024
     sig = build.table_signatures(store, source, m.settings)["fct_pos_weekly"]
     return rebuild(m, published["fct_pos_weekly"], dt.date.fromisoformat(from_week),
                    dt.date.fromisoformat(to_week), store, sig)
+
+
+# -- quality trend and learned helpers -----------------------------------------------------
+def dq_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Compare the quality counters with the previous run's snapshot for the same tables.
+
+    Snapshots live under the session's checkpoint directory, one folder per raw
+    location; each run adds its own snapshot.
+    """
+    import hashlib
+
+    from marketlift.plans.analysis import compare_dq_snapshots
+    from marketlift.sources.store import TableStore, checkpoint_root
+
+    m = open_models(spark, location, purpose="dq_trend")
+    key = hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
+    snapshots = TableStore(spark, f"{checkpoint_root(spark)}/marketlift/dq-snapshots-{key}")
+    previous = snapshots.read("dq_summary")
+    current = snapshots.write("dq_summary", m.mart_data_quality_summary)
+    return compare_dq_snapshots(current, previous)
+
+
+def predict_suggestion_review(spark: SparkSession, location: str) -> DataFrame:
+    """Pending taxonomy suggestions scored by their modelled chance of approval."""
+    from marketlift.plans.modeling import score_pending_suggestions
+
+    return score_pending_suggestions(open_models(spark, location, purpose="suggestion_scores"))
+
+
+def suggest_taxonomy_mappings(spark: SparkSession, location: str) -> DataFrame:
+    """A proposed canonical value for each unmapped raw vocabulary value."""
+    from marketlift.plans.modeling import suggest_mappings
+
+    return suggest_mappings(open_models(spark, location, purpose="mapping_suggestions"))
+
+
+def forecast_expected_units(spark: SparkSession, location: str) -> DataFrame:
+    """Learned weekly unit forecasts for campaign weeks, beside the supplied baselines."""
+    from marketlift.plans.modeling import forecast_units
+
+    return forecast_units(open_models(spark, location, purpose="unit_forecasts"))
