@@ -186,7 +186,8 @@ def stream_weekly_funnel(spark: SparkSession, models: Models, landing: str, chec
 
 # -- point-of-sale quality counters ---------------------------------------------------------------
 POS_COUNTERS = DQ_COUNTERS["stg_pos_weekly"]
-POS_ORDER = [F.col("units_sold"), F.col("pos_id")]
+def pos_order():
+    return [F.col("units_sold"), F.col("pos_id")]
 
 
 def stream_pos_quality_counters(spark: SparkSession, models: Models, landing: str, checkpoint: str,
@@ -220,7 +221,7 @@ def stream_pos_quality_counters(spark: SparkSession, models: Models, landing: st
             cond = [old_state[k].eqNullSafe(touched[k]) for k in grain]
             old_touched = old_state.join(touched, cond, "left_semi")
             untouched = old_state.join(touched, cond, "left_anti")
-        new_touched = merge_keep_first(old_touched, typed, grain, POS_ORDER)
+        new_touched = merge_keep_first(old_touched, typed, grain, pos_order())
         grains = new_touched if untouched is None else untouched.unionByName(new_touched)
         plus = flags(new_touched)
         counters = plus.select(*[F.col(f).cast("long").alias(f) for f in POS_COUNTERS])
