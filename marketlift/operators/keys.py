@@ -37,28 +37,28 @@ def resolve_product_keys(keys: DataFrame, products: DataFrame) -> DataFrame:
 
     An exact product id wins; otherwise the upper-cased key is matched against the
     staged (upper-cased) SKUs, one row per product sharing the SKU; otherwise the
-    key is unresolvable. NULL is always unresolvable.
+    key is unresolvable. NULL is always unresolvable. One pass over the keys: the
+    SKU join only applies where the id join missed.
     """
-    ids = products.select(F.col("product_id").alias("__id")).distinct()
+    ids = products.select(F.col("product_id").alias("__id")).where(F.col("__id").isNotNull()).distinct()
+    skus = products.select(F.col("sku").alias("__sku"), F.col("product_id").alias("__pid")).where(
+        F.col("__sku").isNotNull()
+    ).distinct()
     step1 = keys.join(ids, keys["raw_key"] == ids["__id"], "left")
-    by_id = step1.where(F.col("__id").isNotNull()).select(
-        "raw_key",
-        F.col("__id").alias("resolved_product_id"),
-        F.lit("product_id_match").alias("resolution_method"),
+    step2 = step1.join(
+        skus, (F.upper(step1["raw_key"]) == skus["__sku"]) & step1["__id"].isNull(), "left"
     )
-    missed = step1.where(F.col("__id").isNull()).select("raw_key")
-    skus = products.select(F.col("sku").alias("__sku"), F.col("product_id").alias("__pid")).distinct()
-    step2 = missed.join(skus, F.upper(missed["raw_key"]) == skus["__sku"], "left")
-    by_sku = step2.select(
-        "raw_key",
-        F.col("__pid").alias("resolved_product_id"),
-        F.when(F.col("__pid").isNotNull(), F.lit("sku_match"))
+    method = (
+        F.when(F.col("__id").isNotNull(), F.lit("product_id_match"))
+        .when(F.col("__pid").isNotNull(), F.lit("sku_match"))
         .otherwise(F.lit("unresolvable"))
-        .alias("resolution_method"),
     )
-    return by_id.unionByName(by_sku).withColumn(
-        "is_resolvable", F.when(F.col("resolution_method") == "unresolvable", 0).otherwise(1)
-    ).select(*RESOLUTION_COLUMNS)
+    return step2.select(
+        "raw_key",
+        F.coalesce(F.col("__id"), F.col("__pid")).alias("resolved_product_id"),
+        method.alias("resolution_method"),
+        F.when(method == "unresolvable", 0).otherwise(1).alias("is_resolvable"),
+    )
 
 
 def attach_resolution(df: DataFrame, resolution: DataFrame, key: str) -> DataFrame:

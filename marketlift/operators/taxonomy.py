@@ -83,7 +83,9 @@ class Canon:
     """Applies canonical lookups to columns of a DataFrame with broadcast joins."""
 
     def __init__(self, canon_map: DataFrame, broadcast_row_limit: int = 200_000):
-        self.map = bounded_broadcast(canon_map, broadcast_row_limit)
+        # The map is a vocabulary (one row per type and raw spelling): it is kept in
+        # memory once, so each lookup reads it instead of re-deriving the merge.
+        self.map = bounded_broadcast(canon_map.cache(), broadcast_row_limit)
 
     def apply(
         self,

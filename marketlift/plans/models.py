@@ -33,8 +33,8 @@ from marketlift.sources.store import TableStore
 
 # Tables written to the store when one is given, because several models read them.
 REUSED_TABLES = frozenset(
-    {"int_product_key_resolution", "dim_campaign", "fct_pos_weekly", "fct_marketing_lift",
-     "selected_baseline"}
+    {"stg_pos_weekly", "int_product_key_resolution", "dim_campaign", "fct_pos_weekly",
+     "fct_marketing_lift", "selected_baseline"}
 )
 
 MODEL_TABLES: tuple[str, ...] = (
