@@ -94,3 +94,29 @@ def merge_keep_first(
         *[F.col(c) if c in keys else F.col(f"__w.{c}").alias(c) for c in rows.columns if c != count_col],
         F.col(count_col).cast("long"),
     )
+
+
+def dedup_by_preference(df: DataFrame, keys: Sequence[str], preferences: Sequence[Column]) -> DataFrame:
+    """One row per key: rows meeting the earlier preferences first, then the lowest
+    row by the remaining columns in table order (NULL first)."""
+    rest = [F.col(c) for c in df.columns if c not in keys]
+    return keep_first(df, keys, [*[prefer(p) for p in preferences], *rest])
+
+
+def dedup_keep_first(df: DataFrame, keys: Sequence[str], seq: str, flag_col: str) -> DataFrame:
+    """The first-loaded row per key (lowest ``seq``), flagged when the key had twins."""
+    best = keep_first(df, keys, [F.col(seq)], count_col="__rows")
+    return best.withColumn(flag_col, F.when(F.col("__rows") > 1, 1).otherwise(0)).drop("__rows")
+
+
+def dedup_keep_lowest(df: DataFrame, keys: Sequence[str], measure: str, tiebreak: str,
+                      flag_col: str) -> DataFrame:
+    """One row per key: lowest ``measure`` (NULL first), then lowest ``tiebreak``;
+    flagged when the key had several rows."""
+    best = keep_first(df, keys, [F.col(measure), F.col(tiebreak)], count_col="__rows")
+    return best.withColumn(flag_col, F.when(F.col("__rows") > 1, 1).otherwise(0)).drop("__rows")
+
+
+def flag_multiple_methods(df: DataFrame, keys: Sequence[str], column: str, flag_col: str) -> DataFrame:
+    """Flag keys holding more than one distinct non-NULL method (0 for NULL keys)."""
+    return flag_multiple_values(df, keys, column, flag_col)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlift.functions.calendar import iso_week_start, week_buckets
+
 from marketlift.functions.parse import exact_sum, flag, ratio, round_half_up
 from marketlift.functions.text import alnum_lower, deletion_neighbourhood, squash_spaces_lower
 from marketlift.operators.common import null_safe_join

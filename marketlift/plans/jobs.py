@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlift.config import Settings
-from marketlift.operators.funnel import event_rules, map_funnel_events as _map_events
 from marketlift.plans.models import Models
 from marketlift.sources import raw as raw_sources
 from marketlift.sources.store import Workspace

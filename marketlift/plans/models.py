@@ -15,17 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlift.config import Settings
-from marketlift.functions.calendar import prior_monday, week_label, week_of_year_monday_first
-from marketlift.functions.parse import exact_sum, flag, ratio
+from marketlift.functions.calendar import week_label
+from marketlift.functions.parse import exact_sum
+from marketlift.operators import facts
 from marketlift.operators.funnel import event_rules, map_funnel_events
-from marketlift.operators.intervals import interval_join
 from marketlift.operators.keys import attach_resolution, resolve_product_keys
-from marketlift.operators.metrics import (
-    classify_lift_confidence,
-    compute_lift,
-    efficiency_metrics,
-    expected_from_baseline,
-)
+from marketlift.operators.cleanse import flag_policy_match
+from marketlift.operators.metrics import efficiency_metrics
 from marketlift.operators.taxonomy import Canon, canonical_map
 from marketlift.plans import staging
 from marketlift.sources.raw import read_raw_tables
@@ -99,21 +95,7 @@ WEEKLY_FUNNEL_COLUMNS = [
 
 def date_spine(spark: SparkSession, start, end) -> DataFrame:
     """One row per day from start to end with its calendar attributes."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date_day")
-    )
-    d = F.col("date_day")
-    return days.select(
-        d,
-        prior_monday(d).alias("week_start_date"),
-        week_of_year_monday_first(d).alias("week_of_year"),
-        F.month(d).alias("month_num"),
-        F.date_format(d, "yyyy-MM").alias("year_month"),
-        F.concat(F.lit("Q"), F.quarter(d)).alias("fiscal_quarter"),
-        F.year(d).alias("fiscal_year"),
-        (F.weekday(d) + 1).alias("day_of_week"),
-        flag(F.weekday(d) == 0).alias("is_week_start"),
-    )
+    return facts.date_spine(spark, start, end)
 
 
 def campaign_weekly_spend(perf_fact: DataFrame, rule: str = "project") -> DataFrame:
@@ -129,12 +111,7 @@ def campaign_weekly_spend(perf_fact: DataFrame, rule: str = "project") -> DataFr
         F.sum("conversions").alias("weekly_conversions"),
         exact_sum("revenue_attributed").alias("weekly_revenue_attributed"),
     )
-    return agg.withColumns(
-        {
-            "weekly_cpm": ratio(F.col("weekly_spend"), F.col("weekly_impressions"), 2, 1000.0),
-            "weekly_roas": ratio(F.col("weekly_revenue_attributed"), F.col("weekly_spend"), 2),
-        }
-    ).select(*WEEKLY_SPEND_COLUMNS)
+    return facts.weekly_efficiency(agg).select(*WEEKLY_SPEND_COLUMNS)
 
 
 def campaign_weekly_funnel(funnel_fact: DataFrame, rule: str = "project") -> DataFrame:
@@ -325,11 +302,10 @@ class Models:
         resolution start before point-of-sale staging finishes.
         """
         r = self.raw
-        return (
-            r["marketing_campaigns_raw"].select(F.col("mapped_product_key").alias("raw_key"))
-            .unionByName(r["retail_pos_weekly_raw"].select(F.col("product_key").alias("raw_key")))
-            .unionByName(r["pos_baseline_history_raw"].select(F.col("product_key").alias("raw_key")))
-            .distinct()
+        return facts.collect_keys(
+            (r["marketing_campaigns_raw"], "mapped_product_key"),
+            (r["retail_pos_weekly_raw"], "product_key"),
+            (r["pos_baseline_history_raw"], "product_key"),
         )
 
     @cached_property
@@ -371,21 +347,16 @@ class Models:
     @cached_property
     def fct_marketing_performance(self) -> DataFrame:
         perf = self.stg_marketing_performance.drop("dq_duplicate_record")
-        camp = self.dim_campaign.select(
-            F.col("campaign_id").alias("__cid"), "product_id", "funnel_stage", "campaign_type"
-        )
-        df = perf.join(camp, perf["campaign_id"] == camp["__cid"], "left").drop("__cid")
+        df = facts.attach_campaign(perf, self.dim_campaign, ["product_id", "funnel_stage", "campaign_type"])
         df = efficiency_metrics(df)
-        return df.withColumn(
+        return flag_policy_match(
+            df, "attribution_window", self.settings.standard_attribution_window,
             "is_standard_attribution_window",
-            flag(F.col("attribution_window") == self.settings.standard_attribution_window),
         )
 
     @cached_property
     def fct_funnel_performance(self) -> DataFrame:
-        ev = self.int_funnel_event_mapping
-        camp = self.dim_campaign.select(F.col("campaign_id").alias("__cid"), "product_id")
-        return ev.join(camp, ev["campaign_id"] == camp["__cid"], "left").drop("__cid")
+        return facts.attach_campaign(self.int_funnel_event_mapping, self.dim_campaign, ["product_id"])
 
     @cached_property
     def fct_pos_weekly(self) -> DataFrame:
@@ -395,19 +366,7 @@ class Models:
         """Point-of-sale fact rows for staged rows: resolved product and calendar promotions."""
         pos = staged_pos.drop("on_hand_status_raw").withColumnRenamed("product_key", "product_key_raw")
         pos = attach_resolution(pos, self.int_product_key_resolution, "product_key_raw")
-        promos = self.stg_promo_calendar.where(F.col("dq_orphaned_retailer_id") == 0).select(
-            "retailer_id", "product_key", "promo_start_date", "promo_end_date", "promo_type",
-            "expected_discount_pct", "funding_source", F.lit(1).alias("__promo_hit"),
-        )
-        df = interval_join(
-            pos, promos, ["retailer_id", "product_key_raw"], ["retailer_id", "product_key"],
-            "week_start_date", "promo_start_date", "promo_end_date", "left",
-        )
-        df = df.withColumn(
-            "is_confirmed_promo_week",
-            flag((F.col("is_promo_week") == 1) | (F.col("__promo_hit") == 1)),
-        )
-        return df.select(*FCT_POS_COLUMNS)
+        return facts.attach_promotions(pos, self.stg_promo_calendar).select(*FCT_POS_COLUMNS)
 
     @cached_property
     def fct_pos_baseline(self) -> DataFrame:
@@ -415,73 +374,21 @@ class Models:
             "product_key", "product_key_raw"
         )
         b = attach_resolution(b, self.int_product_key_resolution, "product_key_raw")
-        return b.withColumn(
-            "is_preferred_method",
-            flag(F.col("baseline_method") == self.settings.preferred_baseline_method),
+        return flag_policy_match(
+            b, "baseline_method", self.settings.preferred_baseline_method, "is_preferred_method"
         )
 
     @cached_property
     def selected_baseline(self) -> DataFrame:
         """One baseline per (retailer_id, product_id): preferred method, then
         non-NULL units, then lowest baseline_id."""
-        from marketlift.operators.dedup import keep_first, prefer
-
-        usable = self.fct_pos_baseline.where(
-            (F.col("product_key_is_resolvable") == 1) & (F.col("dq_duplicate_baseline") == 0)
-        ).select(
-            "retailer_id", "product_id", "baseline_id", "avg_weekly_units", "avg_weekly_sales",
-            "baseline_method", "seasonality_index", "dq_null_avg_units",
-            "has_multiple_baseline_methods",
-        )
-        best = keep_first(
-            usable,
-            ["retailer_id", "product_id"],
-            [
-                prefer(F.col("baseline_method") == self.settings.preferred_baseline_method),
-                prefer(F.col("avg_weekly_units").isNotNull()),
-                F.col("baseline_id"),
-            ],
-        )
+        best = facts.select_baseline(self.fct_pos_baseline, self.settings.preferred_baseline_method)
         return self._kept("selected_baseline", best)
 
     def lift_rows(self, pos_fact: DataFrame) -> DataFrame:
         """Lift rows for the given point-of-sale fact rows (all campaigns and baselines)."""
-        camps = self.dim_campaign.where(F.col("product_key_is_resolvable") == 1).select(
-            "campaign_id",
-            F.col("product_id").alias("__cpid"),
-            F.col("start_date").alias("campaign_start_date"),
-            F.col("end_date").alias("campaign_end_date"),
-            "platform",
-            "funnel_stage",
-            "campaign_type",
-        )
-        pos = pos_fact.where(F.col("is_return_adjustment") == 0).select(
-            "product_id", "retailer_id", "week_start_date",
-            F.col("units_sold").alias("actual_units"),
-            F.col("gross_sales").alias("actual_sales"),
-            "is_confirmed_promo_week", "is_oos", "is_low_stock", "promo_type",
-            "expected_discount_pct", "dq_orphaned_retailer_id", "dq_orphaned_product_key",
-        )
-        exposure = interval_join(
-            pos, camps, ["product_id"], ["__cpid"], "week_start_date",
-            "campaign_start_date", "campaign_end_date", "inner",
-        )
-        base = self.selected_baseline.select(
-            F.col("retailer_id").alias("__br"),
-            F.col("product_id").alias("__bp"),
-            "avg_weekly_units", "avg_weekly_sales", "baseline_method", "seasonality_index",
-            "dq_null_avg_units", "has_multiple_baseline_methods",
-            F.lit(1).alias("__has_baseline"),
-        )
-        df = exposure.join(
-            base,
-            (exposure["retailer_id"] == base["__br"]) & (exposure["product_id"] == base["__bp"]),
-            "left",
-        )
-        df = df.withColumn("dq_baseline_missing", flag(F.col("__has_baseline").isNull()))
-        df = compute_lift(expected_from_baseline(df))
-        df = classify_lift_confidence(df)
-        return df.select(*LIFT_COLUMNS)
+        exposure = facts.campaign_exposure(self.dim_campaign, pos_fact)
+        return facts.attach_baseline(exposure, self.selected_baseline).select(*LIFT_COLUMNS)
 
     @cached_property
     def fct_marketing_lift(self) -> DataFrame:
@@ -496,47 +403,10 @@ class Models:
 
     @cached_property
     def rpt_marketing_effectiveness(self) -> DataFrame:
-        lift = self.fct_marketing_lift.drop(
-            "seasonality_index", "dq_null_avg_units", "has_multiple_baseline_methods"
-        )
-        camp = self.dim_campaign.select(
-            F.col("campaign_id").alias("__cid"), F.col("start_date").alias("__cs"),
-            F.col("end_date").alias("__ce"), "campaign_name",
+        return facts.assemble_effectiveness(
+            self.fct_marketing_lift, self.dim_campaign, self.dim_product, self.dim_retailer,
+            self.campaign_weekly_spend(), self.campaign_weekly_funnel(),
         )
-        df = lift.join(
-            camp,
-            (lift["campaign_id"] == camp["__cid"])
-            & (camp["__cs"] <= lift["week_start_date"])
-            & (lift["week_start_date"] <= camp["__ce"]),
-            "left",
-        ).drop("__cid", "__cs", "__ce")
-        prod = self.dim_product.select(
-            F.col("product_id").alias("__pid"), "product_name", "category", "franchise",
-            "product_status",
-        )
-        df = df.join(prod, df["product_id"] == prod["__pid"], "left").drop("__pid")
-        ret = self.dim_retailer.select(
-            F.col("retailer_id").alias("__rid"), "retailer_name", "channel", "retailer_tier",
-            "dq_potential_duplicate_retailer",
-        )
-        df = df.join(ret, df["retailer_id"] == ret["__rid"], "left").drop("__rid")
-        spend = self.campaign_weekly_spend().withColumnsRenamed(
-            {"campaign_id": "__sc", "week_start_date": "__sw"}
-        )
-        df = df.join(
-            spend,
-            (df["campaign_id"] == spend["__sc"]) & (df["week_start_date"] == spend["__sw"]),
-            "left",
-        ).drop("__sc", "__sw")
-        funnel = self.campaign_weekly_funnel().withColumnsRenamed(
-            {"campaign_id": "__fc", "week_start_date": "__fw"}
-        )
-        df = df.join(
-            funnel,
-            (df["campaign_id"] == funnel["__fc"]) & (df["week_start_date"] == funnel["__fw"]),
-            "left",
-        ).drop("__fc", "__fw")
-        return df
 
     @cached_property
     def mart_data_quality_summary(self) -> DataFrame:

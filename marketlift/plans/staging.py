@@ -10,6 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlift.functions.parse import flag, parse_date, parse_double, parse_long
+from marketlift.operators.cleanse import (
+    campaign_duration,
+    classify_stock_status,
+    classify_suggestions,
+    clean_dates,
+    clean_measures,
+    flag_returns,
+    flag_sku_keys,
+    flag_watchlist,
+    normalize_promo_flag,
+    normalize_via_taxonomy,
+    standardize_codes,
+)
 from marketlift.operators.dedup import (
     flag_duplicate_grain,
     flag_multiple_values,
@@ -21,10 +34,6 @@ from marketlift.operators.taxonomy import Canon, merge_taxonomy, type_primary_lo
 from marketlift.sources.raw import type_taxonomy_seed
 
 
-def is_sku_key(key: str) -> F.Column:
-    return flag(F.upper(F.col(key)).startswith("SKU-"))
-
-
 def stage_taxonomy_lookup(lookup_raw: DataFrame, seed_raw: DataFrame) -> DataFrame:
     """The one shared lookup: every primary row plus seed rows for missing keys."""
     return merge_taxonomy(type_primary_lookup(lookup_raw), type_taxonomy_seed(seed_raw))
@@ -46,25 +55,12 @@ def stage_products(products_raw: DataFrame, primary_canon: Canon) -> DataFrame:
         *[F.col(c) for c in raw_cols],
     ]
     best = keep_first(products_raw, ["product_id"], order)
-    slashed = F.translate(F.col("launch_date"), "/", "-")
-    out = best.select(
-        "product_id",
-        F.upper("sku").alias("sku"),
-        "product_name",
-        "category",
-        "franchise",
-        "product_status",
-        parse_date(slashed).alias("launch_date"),
-        F.when(F.col("age_grade") == "N/A", F.lit(None).cast("string"))
-        .otherwise(F.col("age_grade"))
-        .alias("age_grade"),
-        flag(F.col("launch_date").isNotNull() & parse_date(slashed).isNull()).alias(
-            "dq_invalid_launch_date"
-        ),
-        F.lit(0).alias("dq_was_duplicate"),
-    )
+    out = clean_dates(best, "launch_date", "dq_invalid_launch_date", slashes=True)
+    out = standardize_codes(out, {"sku": "upper", "age_grade": "na_null"})
+    out = out.withColumn("dq_was_duplicate", F.lit(0))
     # Product status uses only the primary lookup rows.
-    return primary_canon.apply(out, "product_status", "product_status").select(*PRODUCT_COLUMNS)
+    out = normalize_via_taxonomy(out, primary_canon, {"product_status": "product_status"})
+    return out.select(*PRODUCT_COLUMNS)
 
 
 RETAILER_COLUMNS = [
@@ -76,15 +72,13 @@ RETAILER_COLUMNS = [
 def stage_retailers(
     retailers_raw: DataFrame, canon: Canon, watchlist: tuple[str, ...] = ("R00000002",)
 ) -> DataFrame:
-    df = retailers_raw.withColumn("retailer_id", F.upper("retailer_id"))
-    for col, t in (("channel", "channel"), ("region", "region"), ("country", "country"),
-                   ("retailer_tier", "retailer_tier")):
-        df = canon.apply(df, col, t)
-    return df.select(
-        "retailer_id", "retailer_name", "channel", "region", "country", "retailer_tier",
-        flag(F.col("retailer_id").isin(list(watchlist))).alias("dq_potential_duplicate_retailer"),
-        F.lit(0).alias("dq_orphaned_in_pos"),
+    df = standardize_codes(retailers_raw, {"retailer_id": "upper"})
+    df = normalize_via_taxonomy(
+        df, canon, {"channel": "channel", "region": "region", "country": "country",
+                    "retailer_tier": "retailer_tier"},
     )
+    df = flag_watchlist(df, "retailer_id", watchlist, "dq_potential_duplicate_retailer")
+    return df.withColumn("dq_orphaned_in_pos", F.lit(0)).select(*RETAILER_COLUMNS)
 
 
 CAMPAIGN_COLUMNS = [
@@ -96,26 +90,20 @@ CAMPAIGN_COLUMNS = [
 
 
 def stage_campaigns(campaigns_raw: DataFrame, products_raw: DataFrame, canon: Canon) -> DataFrame:
-    df = campaigns_raw.select(
-        "campaign_id",
-        "campaign_name",
-        F.translate(F.lower("campaign_code"), "- ", "__").alias("campaign_code"),
-        "platform",
-        parse_date("start_date").alias("start_date"),
-        parse_date("end_date").alias("end_date"),
-        "mapped_product_key",
-        "funnel_stage",
-        "campaign_type",
-        "region",
-        F.col("campaign_code").alias("campaign_code_raw"),
-        F.col("platform").alias("platform_raw"),
-        F.col("funnel_stage").alias("funnel_stage_raw"),
+    df = campaigns_raw.withColumns(
+        {
+            "campaign_code_raw": F.col("campaign_code"),
+            "platform_raw": F.col("platform"),
+            "funnel_stage_raw": F.col("funnel_stage"),
+        }
+    )
+    df = standardize_codes(df, {"campaign_code": "code"})
+    df = clean_dates(clean_dates(df, "start_date"), "end_date")
+    df = normalize_via_taxonomy(
+        df, canon, {"platform": "platform", "funnel_stage": "funnel_stage", "region": "region"}
     )
-    df = canon.apply(df, "platform", "platform")
-    df = canon.apply(df, "funnel_stage", "funnel_stage")
-    df = canon.apply(df, "region", "region")
-    df = df.withColumn("duration_days", F.datediff("end_date", "start_date").cast("int"))
-    df = df.withColumn("dq_product_key_is_sku", is_sku_key("mapped_product_key"))
+    df = campaign_duration(df)
+    df = flag_sku_keys(df, "mapped_product_key")
     df = flag_orphans(
         df, F.col("mapped_product_key"), product_key_set(products_raw, include_raw_sku=True),
         "dq_orphaned_product_key",
@@ -137,26 +125,23 @@ _PERF_LONGS = ["impressions", "reach", "clicks", "link_clicks", "video_views", "
 def clean_performance(df: DataFrame, canon: Canon) -> DataFrame:
     """Type and normalize performance rows (already one row per id, with its
     ``dq_duplicate_record`` flag)."""
-    typed = df.select(
-        "performance_id",
-        "campaign_id",
-        "platform",
-        parse_date("activity_date").alias("activity_date"),
-        parse_double("spend").alias("spend"),
-        *[parse_long(c).alias(c) for c in _PERF_LONGS],
-        parse_double("revenue_attributed").alias("revenue_attributed"),
-        "attribution_window",
-        "currency",
-        F.col("platform").alias("platform_raw"),
-        F.col("attribution_window").alias("attribution_window_raw"),
-        "dq_duplicate_record",
+    typed = df.withColumns(
+        {"platform_raw": F.col("platform"), "attribution_window_raw": F.col("attribution_window")}
+    )
+    typed = clean_dates(typed, "activity_date")
+    typed = clean_measures(
+        typed,
+        {
+            "spend": ("double", None, "dq_null_spend"),
+            **{c: ("long", None, None) for c in _PERF_LONGS},
+            "revenue_attributed": ("double", None, None),
+        },
     )
-    typed = canon.apply(typed, "platform", "platform")
-    typed = canon.apply(typed, "attribution_window", "attribution_window")
-    typed = canon.apply(typed, "currency", "currency")
-    return typed.withColumn("dq_null_spend", flag(F.col("spend").isNull())).select(
-        *PERFORMANCE_COLUMNS
+    typed = normalize_via_taxonomy(
+        typed, canon,
+        {"platform": "platform", "attribution_window": "attribution_window", "currency": "currency"},
     )
+    return typed.select(*PERFORMANCE_COLUMNS)
 
 
 def first_loaded_performance(performance_raw: DataFrame) -> DataFrame:
@@ -178,21 +163,15 @@ FUNNEL_COLUMNS = [
 
 
 def stage_funnel_events(events_raw: DataFrame, canon: Canon) -> DataFrame:
-    df = events_raw.select(
-        "event_id",
-        "campaign_id",
-        "platform",
-        F.col("platform").alias("platform_raw"),
-        parse_date("event_date").alias("event_date"),
-        F.lower(F.trim("raw_event_name")).alias("raw_event_name"),
-        F.col("raw_event_name").alias("raw_event_name_original"),
-        parse_long("raw_event_count").alias("event_count"),
-        "platform_definition_note",
-    )
-    df = canon.apply(df, "platform", "platform")
-    return df.withColumn("dq_null_event_count", flag(F.col("event_count").isNull())).select(
-        *FUNNEL_COLUMNS
+    df = events_raw.withColumns(
+        {"platform_raw": F.col("platform"), "raw_event_name_original": F.col("raw_event_name"),
+         "event_count": F.col("raw_event_count")}
     )
+    df = clean_dates(df, "event_date")
+    df = standardize_codes(df, {"raw_event_name": "lower_trim"})
+    df = clean_measures(df, {"event_count": ("long", None, "dq_null_event_count")})
+    df = normalize_via_taxonomy(df, canon, {"platform": "platform"})
+    return df.select(*FUNNEL_COLUMNS)
 
 
 POS_COLUMNS = [
@@ -235,28 +214,12 @@ def finish_pos(
     winners: DataFrame, products_raw: DataFrame, retailers_raw: DataFrame, canon: Canon
 ) -> DataFrame:
     """Flags, lookups and orphan checks on deduplicated rows carrying ``__rows``."""
-    promo = F.upper("promo_flag")
-    df = winners.select(
-        *[c for c in winners.columns if c not in ("promo_flag", "__rows")],
-        F.when(promo.isin("Y", "YES", "1"), 1).when(promo.isin("N", "NO", "0"), 0)
-        .cast("int").alias("is_promo_week"),
-        F.col("on_hand_status").alias("on_hand_status_raw"),
-        flag(F.col("__rows") > 1).alias("dq_duplicate_grain"),
-    )
-    df = canon.apply(df, "on_hand_status", "on_hand_status", fallback="unknown")
-    df = canon.apply(df, "region", "region")
-    df = canon.apply(df, "country", "country")
-    df = df.withColumns(
-        {
-            "is_oos": flag(F.col("on_hand_status") == "out_of_stock"),
-            "is_low_stock": flag(F.col("on_hand_status") == "low_stock"),
-            "is_return_adjustment": flag(F.col("units_sold") < 0),
-            "dq_units_sales_sign_mismatch": flag(
-                (F.col("units_sold") < 0) & (F.col("gross_sales") > 0)
-            ),
-            "dq_product_key_is_sku": is_sku_key("product_key"),
-        }
-    )
+    df = winners.withColumn("dq_duplicate_grain", flag(F.col("__rows") > 1)).drop("__rows")
+    df = normalize_promo_flag(df, "promo_flag").drop("promo_flag")
+    df = classify_stock_status(df, canon)
+    df = normalize_via_taxonomy(df, canon, {"region": "region", "country": "country"})
+    df = flag_returns(df)
+    df = flag_sku_keys(df, "product_key")
     df = flag_orphans(
         df, F.col("product_key"), product_key_set(products_raw, include_raw_sku=False),
         "dq_orphaned_product_key",
@@ -288,25 +251,17 @@ def stage_pos_baseline(baseline_raw: DataFrame) -> DataFrame:
     df = flag_duplicate_grain(
         baseline_raw, ["retailer_id", "product_key", "baseline_method"], "dq_duplicate_baseline"
     )
-    df = df.select(
-        "baseline_id",
-        F.upper("retailer_id").alias("retailer_id"),
-        "product_key",
-        parse_date("baseline_period_start").alias("baseline_period_start"),
-        parse_date("baseline_period_end").alias("baseline_period_end"),
-        parse_double("avg_weekly_units").alias("avg_weekly_units"),
-        parse_double("avg_weekly_sales").alias("avg_weekly_sales"),
-        "baseline_method",
-        F.coalesce(parse_double("seasonality_index"), F.lit(1.0)).alias("seasonality_index"),
-        is_sku_key("product_key").alias("dq_product_key_is_sku"),
-        "dq_duplicate_baseline",
-    )
-    df = df.withColumns(
+    df = standardize_codes(df, {"retailer_id": "upper"})
+    df = clean_dates(clean_dates(df, "baseline_period_start"), "baseline_period_end")
+    df = clean_measures(
+        df,
         {
-            "dq_null_avg_units": flag(F.col("avg_weekly_units").isNull()),
-            "dq_null_avg_sales": flag(F.col("avg_weekly_sales").isNull()),
-        }
+            "avg_weekly_units": ("double", None, "dq_null_avg_units"),
+            "avg_weekly_sales": ("double", None, "dq_null_avg_sales"),
+            "seasonality_index": ("double", 1.0, None),
+        },
     )
+    df = flag_sku_keys(df, "product_key")
     df = flag_multiple_values(
         df, ["retailer_id", "product_key"], "baseline_method", "has_multiple_baseline_methods"
     )
@@ -320,17 +275,9 @@ PROMO_COLUMNS = [
 
 
 def stage_promo_calendar(promo_raw: DataFrame, retailers_raw: DataFrame) -> DataFrame:
-    df = promo_raw.select(
-        "promo_id",
-        F.upper("retailer_id").alias("retailer_id"),
-        "product_key",
-        parse_date("promo_start_date").alias("promo_start_date"),
-        parse_date("promo_end_date").alias("promo_end_date"),
-        "promo_type",
-        parse_double("expected_discount_pct").alias("expected_discount_pct"),
-        "funding_source",
-    )
-    df = df.withColumn("dq_null_discount_pct", flag(F.col("expected_discount_pct").isNull()))
+    df = standardize_codes(promo_raw, {"retailer_id": "upper"})
+    df = clean_dates(clean_dates(df, "promo_start_date"), "promo_end_date")
+    df = clean_measures(df, {"expected_discount_pct": ("double", None, "dq_null_discount_pct")})
     df = flag_orphans(
         df, F.col("retailer_id"), retailers_raw.select(F.upper("retailer_id")),
         "dq_orphaned_retailer_id",
@@ -346,21 +293,5 @@ SUGGESTION_COLUMNS = [
 
 
 def stage_taxonomy_suggestions(suggestions_raw: DataFrame) -> DataFrame:
-    reviewed = F.col("reviewed_flag") == "Y"
-    decision = F.lower("reviewer_decision")
-    return suggestions_raw.select(
-        "suggestion_id",
-        "source_field",
-        "raw_value",
-        "suggested_taxonomy_type",
-        "suggested_canonical_value",
-        parse_double("model_confidence").alias("model_confidence"),
-        "suggested_reason",
-        "reviewed_flag",
-        "reviewer_decision",
-        flag(reviewed & (decision == "accepted")).alias("is_approved"),
-        flag(reviewed & (decision == "rejected")).alias("is_rejected"),
-        flag(F.col("reviewed_flag").isNull() | F.col("reviewed_flag").isin("N", "")).alias(
-            "is_pending_review"
-        ),
-    )
+    df = clean_measures(suggestions_raw, {"model_confidence": ("double", None, None)})
+    return classify_suggestions(df).select(*SUGGESTION_COLUMNS)

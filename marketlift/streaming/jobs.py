@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlift.functions.calendar import prior_monday
-from marketlift.functions.parse import exact_sum, flag, ratio
+from marketlift.functions.parse import flag, ratio
 from marketlift.operators.dedup import keep_first, merge_keep_first
 from marketlift.operators.funnel import event_rules, map_funnel_events
 from marketlift.plans import staging
