@@ -117,6 +117,19 @@ def table_signatures(store: TableStore, source: RawSource, settings: Settings) -
     return sigs
 
 
+def dependency_levels(tables: tuple[str, ...] = MODEL_TABLES) -> list[list[str]]:
+    """Tables grouped so that every table's model inputs lie in earlier groups."""
+    level: dict[str, int] = {}
+    for table in MODEL_TABLES:
+        deps = TABLE_INPUTS[table][1]
+        level[table] = 1 + max((level[d] for d in deps), default=-1)
+    groups: dict[int, list[str]] = {}
+    for table in MODEL_TABLES:
+        if table in tables:
+            groups.setdefault(level[table], []).append(table)
+    return [groups[k] for k in sorted(groups)]
+
+
 def build_models(
     spark: SparkSession,
     source: RawSource,
@@ -124,13 +137,19 @@ def build_models(
     settings: Settings | None = None,
     rebuild_all: bool = False,
     tables: tuple[str, ...] = MODEL_TABLES,
+    parallel: int = 4,
 ) -> tuple[dict[str, DataFrame], list[str]]:
     """Build (or keep) each table in ``tables`` in dependency order.
 
-    Returns the published tables read back from the warehouse and the names of
-    the tables written in this run. Raw tables are validated first; a failing
-    validation stops the build before anything is written.
+    Tables of one dependency level do not read each other, so up to ``parallel``
+    of them are written at the same time (Spark runs jobs from several threads
+    concurrently, which keeps a large cluster busy while small tables are
+    written). Returns the published tables read back from the warehouse and the
+    names of the tables written in this run. Raw tables are validated first; a
+    failing validation stops the build before anything is written.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     settings = settings or Settings()
     verdicts = validate_raw_tables(spark, source.location, source.fmt,
                                    tables=[t for t in RAW_TABLES if t not in source.overrides])
@@ -140,17 +159,26 @@ def build_models(
     m = Models(spark, source.read_all(spark), settings)
     published: dict[str, DataFrame] = {}
     written: list[str] = []
-    for table in MODEL_TABLES:
-        if table not in tables:
-            continue
+
+    def publish(table: str) -> tuple[str, DataFrame, bool]:
         current = None if rebuild_all else store.read(table, sigs[table])
-        if current is None:
-            current = store.write(table, m.table(table), sigs[table])
-            written.append(table)
-        # Downstream tables read the published version, not a recomputation.
-        m.__dict__[table] = current
-        published[table] = current
-    return published, written
+        if current is not None:
+            return table, current, False
+        return table, store.write(table, m.table(table), sigs[table]), True
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for group in dependency_levels(tables):
+            if "stg_taxonomy_lookup" in published:
+                # Shared lookups are derived once, before tables that use them run concurrently.
+                _ = (m.canon, m.primary_canon)
+            for table, current, fresh in pool.map(publish, group):
+                # Downstream tables read the published version, not a recomputation.
+                m.__dict__[table] = current
+                published[table] = current
+                if fresh:
+                    written.append(table)
+    ordered = {t: published[t] for t in MODEL_TABLES if t in published}
+    return ordered, [t for t in MODEL_TABLES if t in written]
 
 
 def row_counts(spark: SparkSession, published: dict[str, DataFrame]) -> DataFrame:
