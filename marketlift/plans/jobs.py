@@ -10,19 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlift.config import Settings
-from marketlift.plans.models import Models
+from marketlift.plans.models import REUSED_TABLES, REUSED_WITH_STAGED_POS, Models
 from marketlift.sources import raw as raw_sources
 from marketlift.sources.store import Workspace
 
 
 def open_models(spark: SparkSession, location: str, settings: Settings | None = None,
-                purpose: str = "run") -> Models:
-    """Models over the raw tables at ``location`` with a fresh workspace store."""
-    return Models.from_location(spark, location, settings, store=Workspace(spark, purpose))
+                purpose: str = "run", keep: frozenset[str] = REUSED_TABLES) -> Models:
+    """Models over the raw tables at ``location`` with a fresh workspace store;
+    the tables in ``keep`` are written once and read back wherever they are reused."""
+    return Models.from_location(spark, location, settings, store=Workspace(spark, purpose), keep=keep)
 
 
-def _publish(spark: SparkSession, location: str, name: str) -> DataFrame:
-    m = open_models(spark, location, purpose=name)
+def _publish(spark: SparkSession, location: str, name: str,
+             keep: frozenset[str] = REUSED_TABLES) -> DataFrame:
+    m = open_models(spark, location, purpose=name, keep=keep)
     return m.publish(name)
 
 
@@ -117,7 +119,7 @@ def rpt_marketing_effectiveness(spark, location):
 
 
 def dq_summary(spark, location):
-    out = _publish(spark, location, "mart_data_quality_summary")
+    out = _publish(spark, location, "mart_data_quality_summary", REUSED_WITH_STAGED_POS)
     return out.orderBy("source_table", "dq_flag")
 
 
@@ -248,7 +250,7 @@ def incremental_lift_refresh(spark: SparkSession, location: str, days_per_commit
     """Keep a stored lift table current as point-of-sale loads arrive."""
     from marketlift.plans.incremental import lift_refresh
 
-    m = open_models(spark, location, purpose="lift_refresh")
+    m = open_models(spark, location, purpose="lift_refresh", keep=REUSED_TABLES | {"selected_baseline"})
     return lift_refresh(spark, m, f"{m.store.root}/state", days_per_commit)
 
 
@@ -287,7 +289,7 @@ def dq_trend(spark: SparkSession, location: str) -> DataFrame:
     from marketlift.plans.analysis import compare_dq_snapshots
     from marketlift.sources.store import TableStore, checkpoint_root
 
-    m = open_models(spark, location, purpose="dq_trend")
+    m = open_models(spark, location, purpose="dq_trend", keep=REUSED_WITH_STAGED_POS)
     key = hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
     snapshots = TableStore(spark, f"{checkpoint_root(spark)}/marketlift/dq-snapshots-{key}")
     previous = snapshots.read("dq_summary")

@@ -29,9 +29,10 @@ from marketlift.sources.store import TableStore
 
 # Tables written to the store when one is given, because several models read them.
 REUSED_TABLES = frozenset(
-    {"stg_pos_weekly", "int_product_key_resolution", "dim_campaign", "fct_pos_weekly",
-     "fct_marketing_lift", "selected_baseline"}
+    {"int_product_key_resolution", "dim_campaign", "fct_pos_weekly", "fct_marketing_lift"}
 )
+# Jobs that also read the staged point of sale directly (quality counters) keep it too.
+REUSED_WITH_STAGED_POS = REUSED_TABLES | {"stg_pos_weekly"}
 
 MODEL_TABLES: tuple[str, ...] = (
     "stg_taxonomy_lookup", "stg_products", "stg_retailers", "stg_campaigns",
