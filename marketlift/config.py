@@ -21,3 +21,6 @@ class Settings:
     spine_end: _dt.date = field(default=_dt.date(2024, 12, 31))
     # Lookup tables at or below this many rows are broadcast to every task.
     broadcast_row_limit: int = 200_000
+    # Salts for the campaign-exposure join: a best-selling product's week is joined
+    # by this many tasks, each with a copy of that week's campaigns.
+    exposure_salt_buckets: int = 4

@@ -65,10 +65,11 @@ def select_baseline(baselines: DataFrame, preferred_method: str) -> DataFrame:
     )
 
 
-def campaign_exposure(campaigns: DataFrame, pos: DataFrame) -> DataFrame:
+def campaign_exposure(campaigns: DataFrame, pos: DataFrame, salt_buckets: int = 1) -> DataFrame:
     """Resolvable campaigns paired with non-return point-of-sale rows of the same
     product whose week lies in the flight (all retailers; every overlapping
-    campaign gets the whole week)."""
+    campaign gets the whole week). ``salt_buckets`` spreads a hot product-week
+    over several tasks by retailer."""
     camps = campaigns.where(F.col("product_key_is_resolvable") == 1).select(
         "campaign_id", F.col("product_id").alias("__cpid"),
         F.col("start_date").alias("campaign_start_date"), F.col("end_date").alias("campaign_end_date"),
@@ -83,6 +84,7 @@ def campaign_exposure(campaigns: DataFrame, pos: DataFrame) -> DataFrame:
     return interval_join(
         rows, camps, ["product_id"], ["__cpid"], "week_start_date",
         "campaign_start_date", "campaign_end_date", "inner",
+        salt_buckets=salt_buckets, salt_columns=["retailer_id", "week_start_date"],
     )
 
 

@@ -25,10 +25,18 @@ def interval_join(
     range_start: str,
     range_end: str,
     how: str = "left",
+    salt_buckets: int = 1,
+    salt_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Rows of ``points`` paired with every range whose keys match exactly and
     whose inclusive [start, end] contains the point date. NULL dates match nothing.
-    The range side's key columns and bucket column are dropped from the result."""
+    The range side's key columns and bucket column are dropped from the result.
+
+    With ``salt_buckets`` > 1, point rows are spread over that many salts by a hash
+    of ``salt_columns`` (deterministic, so a recomputed task places rows the same
+    way) and every range is repeated once per salt. A (key, week) holding a large
+    share of the points is then joined by several tasks instead of one.
+    """
     bucket_p = "__bucket_p"
     bucket_r = "__bucket_r"
     rk = [f"__rk{i}" for i in range(len(range_keys))]
@@ -39,7 +47,11 @@ def interval_join(
     )
     p = points.withColumn(bucket_p, iso_week_start(F.col(point_date)))
     cond = p[bucket_p] == r[bucket_r]
+    if salt_buckets > 1:
+        p = p.withColumn("__salt_p", F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(salt_buckets)))
+        r = r.withColumn("__salt_r", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
+        cond = (p[bucket_p] == r[bucket_r]) & (p["__salt_p"] == r["__salt_r"])
     for pk, a in zip(point_keys, rk):
         cond = cond & (p[pk] == r[a])
     cond = cond & (r[range_start] <= p[point_date]) & (p[point_date] <= r[range_end])
-    return p.join(r, cond, how).drop(bucket_p, bucket_r, *rk)
+    return p.join(r, cond, how).drop(bucket_p, bucket_r, "__salt_p", "__salt_r", *rk)

@@ -388,7 +388,9 @@ class Models:
 
     def lift_rows(self, pos_fact: DataFrame) -> DataFrame:
         """Lift rows for the given point-of-sale fact rows (all campaigns and baselines)."""
-        exposure = facts.campaign_exposure(self.dim_campaign, pos_fact)
+        exposure = facts.campaign_exposure(
+            self.dim_campaign, pos_fact, self.settings.exposure_salt_buckets
+        )
         return facts.attach_baseline(exposure, self.selected_baseline).select(*LIFT_COLUMNS)
 
     @cached_property

@@ -144,3 +144,19 @@ def test_taxonomy_precedence(spark):
     df = canon.apply(df, "st", "on_hand_status", fallback="unknown")
     got = sorted(tuple(r) for r in df.collect())
     assert got == sorted([("Club Store", "USD", "unknown"), ("club", "USD", "unknown")])
+
+
+def test_salted_interval_join_equals_unsalted(spark):
+    rnd = random.Random(5)
+    base = dt.date(2024, 1, 1)
+    # Made-up skewed points: most rows share one key.
+    points = [(i, "hot" if i % 5 else f"k{i % 7}", f"r{i % 13}", base + dt.timedelta(days=rnd.randint(0, 40)))
+              for i in range(300)]
+    ranges = [(j, "hot" if j % 2 else f"k{j % 7}", base + dt.timedelta(days=rnd.randint(0, 30)),
+               base + dt.timedelta(days=rnd.randint(30, 45))) for j in range(20)]
+    p = spark.createDataFrame(points, "pid int, k string, retailer string, d date")
+    r = spark.createDataFrame(ranges, "rid int, rk string, s date, e date")
+    plain = interval_join(p, r, ["k"], ["rk"], "d", "s", "e", "inner")
+    salted = interval_join(p, r, ["k"], ["rk"], "d", "s", "e", "inner", salt_buckets=5,
+                           salt_columns=["retailer"])
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
