@@ -46,3 +46,17 @@ def week_buckets(start: Column, end: Column) -> Column:
         start.isNotNull() & end.isNotNull() & (end >= start),
         F.sequence(first, last, F.expr("INTERVAL 7 DAYS")),
     ).otherwise(F.array().cast("array<date>"))
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def whole_days_since_midnight(ts: Column, day: Column) -> Column:
+    """Whole days from 00:00 UTC of ``day`` to ``ts``, rounded down."""
+    midnight = F.unix_date(day).cast("long") * F.lit(_DAY_MICROS)
+    return F.floor((F.unix_micros(ts) - midnight) / F.lit(_DAY_MICROS)).cast("int")

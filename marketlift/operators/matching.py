@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlift.functions.text import deletion_neighbourhood
+from marketlift.sources.store import use_checkpoint_dir
 
 
 def near_duplicate_pairs(
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, checkpoint_every:
     round is a join and an aggregation; the lineage is cut with a reliable
     checkpoint every few rounds. The driver only reads one count per round.
     """
-    spark = edges.sparkSession
+    use_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed(
@@ -51,7 +52,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, checkpoint_every:
         )
         new = labels.join(nbr.groupBy("node").agg(F.min("nlabel").alias("nlabel")), "node", "left")
         new = new.select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-        if rounds % checkpoint_every == 0 and spark.sparkContext.getCheckpointDir():
+        if rounds % checkpoint_every == 0:
             new = new.checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+from marketlift.functions.calendar import whole_days_since_midnight
 from marketlift.functions.parse import exact_sum, flag, ratio, round_half_up
 from marketlift.functions.text import alnum_lower, deletion_neighbourhood, squash_spaces_lower
 from marketlift.operators.common import null_safe_join
@@ -353,8 +354,7 @@ def late_pos_rows(m: Models, threshold_days: int = 28) -> DataFrame:
     week = parse_date("week_start_date")
     rows = raw.select("pos_id", "retailer_id", "product_key", week.alias("week_start_date"),
                       F.col("_loaded_at").alias("loaded_at")).where(F.col("week_start_date").isNotNull())
-    week_end = F.date_add("week_start_date", 7).cast("timestamp")
-    days = F.floor((F.unix_micros("loaded_at") - F.unix_micros(week_end)) / F.lit(86_400_000_000)).cast("int")
+    days = whole_days_since_midnight(F.col("loaded_at"), F.date_add("week_start_date", 7))
     return rows.withColumn("days_late", days).where(F.col("days_late") > threshold_days)
 
 
@@ -366,8 +366,7 @@ def late_performance_rows(m: Models, threshold_days: int = 28) -> DataFrame:
         "performance_id", F.col("_ingest_seq").alias("ingest_seq"), "campaign_id",
         parse_date("activity_date").alias("activity_date"), F.col("_loaded_at").alias("loaded_at"),
     ).where(F.col("activity_date").isNotNull())
-    day_end = F.date_add("activity_date", 1).cast("timestamp")
-    days = F.floor((F.unix_micros("loaded_at") - F.unix_micros(day_end)) / F.lit(86_400_000_000)).cast("int")
+    days = whole_days_since_midnight(F.col("loaded_at"), F.date_add("activity_date", 1))
     late = rows.withColumn("days_late", days).where(F.col("days_late") > threshold_days)
     first = raw.groupBy("performance_id").agg(F.min("_ingest_seq").alias("__first"))
     late = late.join(first, "performance_id", "left")

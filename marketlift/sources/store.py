@@ -14,6 +14,7 @@ Nothing here deletes files: superseded versions stay until an operator removes t
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -21,10 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir)."""
+    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
+
+    On a cluster the setting must be present. A local session without it (a
+    laptop run or a test) gets a fresh scratch folder, which is then set on the
+    session so checkpoints and built tables of that session share it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="marketlift-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; marketlift needs a shared folder for built tables"
@@ -32,6 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the shared checkpoint folder and return it."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 class _FileSystem:
     """Thin access to the Hadoop file system the session is configured with."""
 

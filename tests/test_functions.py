@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from marketlift.functions.calendar import iso_week_start, prior_monday, week_of_year_monday_first
+from marketlift.functions.calendar import (
+    iso_week_start, prior_monday, utc_day, week_of_year_monday_first, whole_days_since_midnight,
+)
 from marketlift.functions.parse import parse_date, parse_double, parse_long, ratio, round_half_up
 from marketlift.functions.text import alnum_lower, deletion_neighbourhood, squash_spaces_lower
 
@@ -98,3 +100,24 @@ def test_text_normal_forms(spark):
     assert _one(spark, alnum_lower(F.col("v")), "Tier-One (US)") == "tieroneus"
     assert _one(spark, alnum_lower(F.col("v")), "Crème  Goods!") == "crèmegoods"
     assert _one(spark, squash_spaces_lower(F.col("v")), "  Big Orbit   Mart ") == "big orbit mart"
+
+
+def test_utc_day_counts_ignore_the_session_time_zone(spark):
+    # Load times near midnight UTC, read under a session zone far from UTC.
+    rows = [(dt.datetime(2024, 3, 4, 23, 30, tzinfo=dt.timezone.utc), dt.date(2024, 3, 1)),
+            (dt.datetime(2024, 3, 5, 0, 15, tzinfo=dt.timezone.utc), dt.date(2024, 3, 1)),
+            (dt.datetime(2024, 3, 1, 0, 0, tzinfo=dt.timezone.utc), dt.date(2024, 3, 1)),
+            (None, dt.date(2024, 3, 1))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = {}
+        for zone in ("UTC", "Pacific/Kiritimati", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame(rows, "ts timestamp, d date")
+            got[zone] = [(r["day"], r["n"]) for r in df.select(
+                utc_day(F.col("ts")).alias("day"), whole_days_since_midnight(F.col("ts"), F.col("d")).alias("n")
+            ).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = [(dt.date(2024, 3, 4), 3), (dt.date(2024, 3, 5), 4), (dt.date(2024, 3, 1), 0), (None, None)]
+    assert all(v == expected for v in got.values()), got
