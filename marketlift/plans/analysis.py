@@ -176,6 +176,61 @@ def attributed_vs_pos(m: Models) -> DataFrame:
     )
 
 
+def franchise_marketing_return(m: Models) -> DataFrame:
+    """Marketing spend, platform-attributed revenue and clean sales lift per franchise
+    and category, to compare marketing return across product lines.
+
+    Spend and attributed revenue come from standard-window performance rows with a
+    spend and follow the campaign's advertised product. Clean sales lift follows the
+    product of each clean lift row. Each side is aggregated per product first (a hot
+    product is reduced map-side), labelled with its franchise and category, and
+    summed to the product line before the two sides are joined, so no total is
+    repeated. A product missing from the product table, or a line without a
+    franchise or category, is reported under NULL.
+
+    Columns: franchise, category, campaigns_with_spend, spend, attributed_revenue,
+    campaigns_with_clean_lift, clean_rows, clean_sales_lift, return_on_spend
+    (attributed revenue per unit of spend), lift_per_spend (clean sales lift per
+    unit of spend).
+    """
+    line = m.dim_product.select("product_id", "franchise", "category")
+
+    def by_line(per_product: DataFrame, *totals: F.Column) -> DataFrame:
+        return per_product.join(line, "product_id", "left").groupBy("franchise", "category").agg(*totals)
+
+    perf = m.fct_marketing_performance.where(
+        (F.col("is_standard_attribution_window") == 1) & (F.col("dq_null_spend") == 0)
+    ).groupBy("product_id", "campaign_id").agg(
+        exact_sum("spend").alias("spend"),
+        exact_sum("revenue_attributed").alias("attributed_revenue"),
+    )
+    spend = by_line(
+        perf, F.count_distinct("campaign_id").alias("campaigns_with_spend"),
+        exact_sum("spend").alias("spend"), exact_sum("attributed_revenue").alias("attributed_revenue"),
+    )
+    lift = m.fct_marketing_lift.where(
+        (F.col("lift_confidence") == "clean") & F.col("absolute_sales_lift").isNotNull()
+    ).groupBy("product_id", "campaign_id").agg(
+        exact_sum("absolute_sales_lift").alias("clean_sales_lift"),
+        F.count(F.lit(1)).alias("clean_rows"),
+    )
+    lifted = by_line(
+        lift, F.count_distinct("campaign_id").alias("campaigns_with_clean_lift"),
+        F.sum("clean_rows").alias("clean_rows"), exact_sum("clean_sales_lift").alias("clean_sales_lift"),
+    )
+    both = null_safe_join(spend, lifted, ["franchise", "category"], "full_outer")
+    return both.select(
+        "franchise", "category",
+        F.coalesce("campaigns_with_spend", F.lit(0)).cast("long").alias("campaigns_with_spend"),
+        "spend", "attributed_revenue",
+        F.coalesce("campaigns_with_clean_lift", F.lit(0)).cast("long").alias("campaigns_with_clean_lift"),
+        F.coalesce("clean_rows", F.lit(0)).cast("long").alias("clean_rows"),
+        "clean_sales_lift",
+        ratio(F.col("attributed_revenue"), F.col("spend"), 4).alias("return_on_spend"),
+        ratio(F.col("clean_sales_lift"), F.col("spend"), 4).alias("lift_per_spend"),
+    )
+
+
 def top_campaigns_by_clean_lift(m: Models, k: int = 20) -> DataFrame:
     """The k campaigns with the largest total clean sales lift (distributed top-k)."""
     totals = m.fct_marketing_lift.where(

@@ -159,6 +159,7 @@ campaign_efficiency = _analysis("campaign_efficiency")
 headline_lift = _analysis("headline_lift")
 average_selling_price = _analysis("average_selling_price")
 attributed_vs_pos = _analysis("attributed_vs_pos")
+franchise_marketing_return = _analysis("franchise_marketing_return")
 quarantine_unresolvable_rows = _analysis("quarantine_unresolvable_rows", write=True)
 promote_approved_suggestions = _analysis("promote_approved_suggestions", write=True)
 unmapped_event_volume = _analysis("unmapped_event_volume")

@@ -219,3 +219,60 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert diff_frames(a, b) is None
+
+
+def _franchise_return_by_hand(mm):
+    line = {r["product_id"]: (r["franchise"], r["category"])
+            for r in mm.dim_product.select("product_id", "franchise", "category").collect()
+            if r["product_id"] is not None}
+    perf = mm.fct_marketing_performance.where(
+        (F.col("is_standard_attribution_window") == 1) & (F.col("dq_null_spend") == 0)).collect()
+    lift = mm.fct_marketing_lift.where(
+        (F.col("lift_confidence") == "clean") & F.col("absolute_sales_lift").isNotNull()).collect()
+    out = {}
+
+    def entry(pid):
+        key = line.get(pid, (None, None))
+        return out.setdefault(key, {"spend_c": set(), "lift_c": set(), "spend": None, "rev": None,
+                                    "lift": None, "rows": 0})
+
+    def add(acc, field, value):
+        if value is not None:
+            acc[field] = (acc[field] or 0.0) + value
+
+    for r in perf:
+        e = entry(r["product_id"])
+        if r["campaign_id"] is not None:
+            e["spend_c"].add(r["campaign_id"])
+        add(e, "spend", r["spend"])
+        add(e, "rev", r["revenue_attributed"])
+    for r in lift:
+        e = entry(r["product_id"])
+        if r["campaign_id"] is not None:
+            e["lift_c"].add(r["campaign_id"])
+        add(e, "lift", r["absolute_sales_lift"])
+        e["rows"] += 1
+    return out
+
+
+@pytest.mark.parametrize("which", ["m", "m01"])
+def test_franchise_return_matches_by_hand(request, which):
+    mm = request.getfixturevalue(which)
+    expected = _franchise_return_by_hand(mm)
+    got = {(r["franchise"], r["category"]): r for r in analysis.franchise_marketing_return(mm).collect()}
+    assert set(got) == set(expected)
+
+    def close(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and abs(a - b) <= 1e-6 * max(1, abs(b)))
+
+    for key, e in expected.items():
+        g = got[key]
+        assert g["campaigns_with_spend"] == len(e["spend_c"]), key
+        assert g["campaigns_with_clean_lift"] == len(e["lift_c"]), key
+        assert g["clean_rows"] == e["rows"], key
+        assert close(g["spend"], e["spend"]) and close(g["attributed_revenue"], e["rev"]), key
+        assert close(g["clean_sales_lift"], e["lift"]), key
+        if e["spend"] and e["spend"] > 0 and e["rev"] is not None:
+            assert abs(g["return_on_spend"] - e["rev"] / e["spend"]) <= 0.00006, key
+        else:
+            assert g["return_on_spend"] is None, key
