@@ -43,3 +43,31 @@ def test_lift_interval_join_is_an_equi_join(m):
     plan = _plan(m.fct_marketing_lift)
     assert "CartesianProduct" not in plan
     assert ("SortMergeJoin" in plan) or ("BroadcastHashJoin" in plan) or ("ShuffledHashJoin" in plan)
+
+
+# Analyses that join a one-row aggregate to every row; that side is broadcast.
+ONE_ROW_SIDE = {"retailer_reporting_gaps"}
+
+
+def _analyses():
+    import inspect
+
+    from marketlift.plans import analysis
+
+    for name, fn in inspect.getmembers(analysis, inspect.isfunction):
+        if fn.__module__ != analysis.__name__ or name.startswith("_"):
+            continue
+        params = list(inspect.signature(fn).parameters.values())
+        if params and params[0].name == "m" and all(p.default is not inspect.Parameter.empty for p in params[1:]):
+            yield name
+
+
+@pytest.mark.parametrize("name", sorted(_analyses()))
+def test_analysis_plans_have_no_cartesian_or_python(m, name):
+    from marketlift.plans import analysis
+
+    plan = _plan(getattr(analysis, name)(m))
+    for bad in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan, (name, bad)
+    if name not in ONE_ROW_SIDE:
+        assert "BroadcastNestedLoopJoin" not in plan, name
