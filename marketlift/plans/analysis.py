@@ -16,7 +16,7 @@ from marketlift.functions.parse import exact_sum, flag, ratio, round_half_up
 from marketlift.functions.text import alnum_lower, deletion_neighbourhood, squash_spaces_lower
 from marketlift.operators.common import null_safe_join
 from marketlift.operators.intervals import interval_join
-from marketlift.plans.models import Models
+from marketlift.plans.models import Models, every_dq_counter
 
 
 def pos_once(m: Models) -> DataFrame:
@@ -782,6 +782,14 @@ def retailer_duplicate_clusters(m: Models) -> DataFrame:
     )
 
 
+def dq_summary_all_flags(m: Models) -> DataFrame:
+    """The quality summary over every flag the staged tables and facts carry: the
+    standard counters plus duplicate performance records, NULL baseline sales,
+    unmapped funnel events and lift rows without a baseline. Same columns and order
+    as the standard summary (source_table, dq_flag, count_flagged)."""
+    return m.data_quality_summary(every_dq_counter())
+
+
 def compare_dq_snapshots(current: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Each counter now and in the previous snapshot (absent counts as 0), flagged when it rose."""
     keys = ["source_table", "dq_flag"]

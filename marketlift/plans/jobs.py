@@ -160,6 +160,7 @@ headline_lift = _analysis("headline_lift")
 average_selling_price = _analysis("average_selling_price")
 attributed_vs_pos = _analysis("attributed_vs_pos")
 franchise_marketing_return = _analysis("franchise_marketing_return")
+dq_summary_all_flags = _analysis("dq_summary_all_flags")
 quarantine_unresolvable_rows = _analysis("quarantine_unresolvable_rows", write=True)
 promote_approved_suggestions = _analysis("promote_approved_suggestions", write=True)
 unmapped_event_volume = _analysis("unmapped_event_volume")

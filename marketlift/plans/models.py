@@ -63,6 +63,23 @@ DQ_COUNTERS: dict[str, list[str]] = {
     "stg_ai_taxonomy_suggestions": ["is_pending_review"],
 }
 
+# Flags the standard summary leaves out. With DQ_COUNTERS they make the summary of every flag.
+OMITTED_DQ_COUNTERS: dict[str, list[str]] = {
+    "stg_marketing_performance": ["dq_duplicate_record"],
+    "stg_pos_baseline": ["dq_null_avg_sales"],
+    "int_funnel_event_mapping": ["dq_unmapped_event"],
+    "fct_marketing_lift": ["dq_baseline_missing"],
+}
+
+
+def every_dq_counter() -> dict[str, list[str]]:
+    """The standard counters plus the omitted flags, per table."""
+    merged = {t: list(f) for t, f in DQ_COUNTERS.items()}
+    for table, flags in OMITTED_DQ_COUNTERS.items():
+        merged.setdefault(table, []).extend(flags)
+    return merged
+
+
 LIFT_COLUMNS = [
     "campaign_id", "product_id", "retailer_id", "week_start_date", "campaign_start_date",
     "campaign_end_date", "platform", "funnel_stage", "campaign_type", "actual_units",
@@ -134,13 +151,15 @@ def campaign_weekly_funnel(funnel_fact: DataFrame, rule: str = "project") -> Dat
     ).select(*WEEKLY_FUNNEL_COLUMNS)
 
 
-def dq_summary(tables: dict[str, DataFrame], lift: DataFrame) -> DataFrame:
+def dq_summary(tables: dict[str, DataFrame], lift: DataFrame,
+               counters: dict[str, list[str]] = DQ_COUNTERS) -> DataFrame:
     """(source_table, dq_flag, count_flagged) for every counter above zero, sorted.
 
-    Each staged table is scanned once, with all its counters in one aggregate.
+    ``counters`` names the 0/1 flags to count per table (the standard 24 by
+    default). Each table is scanned once, with all its counters in one aggregate.
     """
     parts = []
-    for table, flags in DQ_COUNTERS.items():
+    for table, flags in counters.items():
         counts = tables[table].agg(
             *[F.count_if(F.col(f) == 1).alias(f) for f in flags]
         )
@@ -413,5 +432,9 @@ class Models:
 
     @cached_property
     def mart_data_quality_summary(self) -> DataFrame:
-        tables = {t: self.table(t) for t in DQ_COUNTERS}
-        return dq_summary(tables, self.fct_marketing_lift)
+        return self.data_quality_summary()
+
+    def data_quality_summary(self, counters: dict[str, list[str]] = DQ_COUNTERS) -> DataFrame:
+        """Quality counters over the named tables' flags, plus lift rows per confidence label."""
+        tables = {t: self.table(t) for t in counters}
+        return dq_summary(tables, self.fct_marketing_lift, counters)

@@ -276,3 +276,21 @@ def test_franchise_return_matches_by_hand(request, which):
             assert abs(g["return_on_spend"] - e["rev"] / e["spend"]) <= 0.00006, key
         else:
             assert g["return_on_spend"] is None, key
+
+
+@pytest.mark.parametrize("which", ["m", "m01"])
+def test_dq_summary_all_flags_adds_the_omitted_counters(request, which):
+    from marketlift.plans.models import OMITTED_DQ_COUNTERS
+
+    mm = request.getfixturevalue(which)
+    every = {(r["source_table"], r["dq_flag"]): r["count_flagged"]
+             for r in analysis.dq_summary_all_flags(mm).collect()}
+    standard = {(r["source_table"], r["dq_flag"]): r["count_flagged"]
+                for r in mm.mart_data_quality_summary.collect()}
+    assert {k: every[k] for k in standard} == standard
+    for table, flags in OMITTED_DQ_COUNTERS.items():
+        rows = mm.table(table).select(*flags).collect()
+        for f in flags:
+            n = sum(1 for r in rows if r[f] == 1)
+            assert every.get((table, f), 0) == n, (table, f)
+    assert set(every) - set(standard) <= {(t, f) for t, fs in OMITTED_DQ_COUNTERS.items() for f in fs}
