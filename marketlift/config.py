@@ -24,3 +24,6 @@ class Settings:
     # Salts for the campaign-exposure join: a best-selling product's week is joined
     # by this many tasks, each with a copy of that week's campaigns.
     exposure_salt_buckets: int = 4
+    # When several calendar promotions match one point-of-sale week, keep only the one
+    # with the latest start (then the lowest promo id) instead of repeating the row.
+    one_promo_per_week: bool = False

@@ -30,18 +30,40 @@ def attach_campaign(df: DataFrame, campaigns: DataFrame, columns: Sequence[str])
     return df.join(camp, df["campaign_id"] == camp["__cid"], "left").drop("__cid")
 
 
-def attach_promotions(pos: DataFrame, promos: DataFrame) -> DataFrame:
+def attach_promotions(pos: DataFrame, promos: DataFrame, one_per_week: bool = False) -> DataFrame:
     """Calendar promotions of the same retailer and raw key whose dates contain the
     week start (orphan-retailer promotions ignored). Each match repeats the row;
-    is_confirmed_promo_week is 1 when the row's flag is 1 or a promotion matched."""
+    is_confirmed_promo_week is 1 when the row's flag is 1 or a promotion matched.
+
+    With ``one_per_week`` a row gets at most one promotion: the one with the latest
+    start, then the lowest promo id. The choice depends only on (retailer, raw key,
+    week), so it is made once per distinct week key and joined back on equality.
+    """
     p = promos.where(F.col("dq_orphaned_retailer_id") == 0).select(
-        "retailer_id", "product_key", "promo_start_date", "promo_end_date", "promo_type",
+        "promo_id", "retailer_id", "product_key", "promo_start_date", "promo_end_date", "promo_type",
         "expected_discount_pct", "funding_source", F.lit(1).alias("__promo_hit"),
     )
-    df = interval_join(
-        pos, p, ["retailer_id", "product_key_raw"], ["retailer_id", "product_key"],
-        "week_start_date", "promo_start_date", "promo_end_date", "left",
-    )
+    keys = ["retailer_id", "product_key_raw", "week_start_date"]
+    if one_per_week:
+        weeks = pos.select(*keys).where(
+            F.col("retailer_id").isNotNull() & F.col("product_key_raw").isNotNull()
+            & F.col("week_start_date").isNotNull()
+        ).distinct()
+        hits = interval_join(
+            weeks, p, ["retailer_id", "product_key_raw"], ["retailer_id", "product_key"],
+            "week_start_date", "promo_start_date", "promo_end_date", "inner",
+        )
+        carried = ["promo_start_date", "promo_end_date", "promo_type", "expected_discount_pct",
+                   "funding_source", "__promo_hit"]
+        # Smallest (negated start day, promo id): latest start first, then lowest id.
+        order = F.struct(-F.unix_date("promo_start_date"), F.col("promo_id"))
+        chosen = hits.groupBy(*keys).agg(F.min_by(F.struct(*carried), order).alias("__p")).select(*keys, "__p.*")
+        df = pos.join(chosen, keys, "left")
+    else:
+        df = interval_join(
+            pos, p.drop("promo_id"), ["retailer_id", "product_key_raw"], ["retailer_id", "product_key"],
+            "week_start_date", "promo_start_date", "promo_end_date", "left",
+        )
     df = df.withColumn(
         "is_confirmed_promo_week", flag((F.col("is_promo_week") == 1) | (F.col("__promo_hit") == 1))
     )

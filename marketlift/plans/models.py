@@ -386,7 +386,9 @@ class Models:
         """Point-of-sale fact rows for staged rows: resolved product and calendar promotions."""
         pos = staged_pos.drop("on_hand_status_raw").withColumnRenamed("product_key", "product_key_raw")
         pos = attach_resolution(pos, self.int_product_key_resolution, "product_key_raw")
-        return facts.attach_promotions(pos, self.stg_promo_calendar).select(*FCT_POS_COLUMNS)
+        return facts.attach_promotions(
+            pos, self.stg_promo_calendar, self.settings.one_promo_per_week
+        ).select(*FCT_POS_COLUMNS)
 
     @cached_property
     def fct_pos_baseline(self) -> DataFrame:

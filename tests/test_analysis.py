@@ -294,3 +294,10 @@ def test_dq_summary_all_flags_adds_the_omitted_counters(request, which):
             n = sum(1 for r in rows if r[f] == 1)
             assert every.get((table, f), 0) == n, (table, f)
     assert set(every) - set(standard) <= {(t, f) for t, fs in OMITTED_DQ_COUNTERS.items() for f in fs}
+
+
+def test_one_promo_per_week_keeps_each_staged_row_once(spark, odd):
+    from marketlift.config import Settings
+
+    mm = Models.from_location(spark, odd, Settings(one_promo_per_week=True))
+    assert mm.fct_pos_weekly.count() == mm.stg_pos_weekly.count()

@@ -160,3 +160,32 @@ def test_salted_interval_join_equals_unsalted(spark):
     salted = interval_join(p, r, ["k"], ["rk"], "d", "s", "e", "inner", salt_buckets=5,
                            salt_columns=["retailer"])
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
+
+
+def test_one_promotion_per_week_picks_latest_start_then_lowest_id(spark):
+    from marketlift.operators.facts import attach_promotions
+
+    d = dt.date
+    pos = spark.createDataFrame([
+        ("p1", "R1", "K1", d(2024, 3, 11), 0),   # three promotions cover this week
+        ("p2", "R1", "K1", d(2024, 3, 11), 1),   # same week key, its own row
+        ("p3", "R1", "K2", d(2024, 3, 11), 1),   # no promotion: keeps its own flag
+        ("p4", "R2", "K1", d(2024, 3, 11), 0),   # only an orphan-retailer promotion
+        ("p5", None, "K1", d(2024, 3, 11), 0),   # NULL retailer matches nothing
+        ("p6", "R1", "K1", None, 0),             # NULL week matches nothing
+    ], "pos_id string, retailer_id string, product_key_raw string, week_start_date date, is_promo_week int")
+    promos = spark.createDataFrame([
+        ("A", "R1", "K1", d(2024, 3, 1), d(2024, 3, 31), "tpr", 0.1, "brand", 0),
+        ("C", "R1", "K1", d(2024, 3, 4), d(2024, 3, 20), "bogo", 0.5, "retailer", 0),
+        ("B", "R1", "K1", d(2024, 3, 4), d(2024, 3, 11), "display", 0.2, "brand", 0),
+        ("D", "R1", "K1", d(2024, 3, 12), d(2024, 3, 30), "late", 0.3, "brand", 0),
+        ("E", "R2", "K1", d(2024, 3, 1), d(2024, 3, 31), "orphan", 0.3, "brand", 1),
+    ], "promo_id string, retailer_id string, product_key string, promo_start_date date, promo_end_date date, "
+       "promo_type string, expected_discount_pct double, funding_source string, dq_orphaned_retailer_id int")
+    got = {r["pos_id"]: (r["promo_type"], r["is_confirmed_promo_week"])
+           for r in attach_promotions(pos, promos, one_per_week=True).collect()}
+    # B and C share the latest start covering the week; B has the lower id.
+    assert got == {"p1": ("display", 1), "p2": ("display", 1), "p3": (None, 1), "p4": (None, 0),
+                   "p5": (None, 0), "p6": (None, 0)}
+    every = attach_promotions(pos, promos).groupBy("pos_id").count()
+    assert {r["pos_id"]: r["count"] for r in every.collect()}["p1"] == 3
