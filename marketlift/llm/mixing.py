@@ -45,20 +45,21 @@ def schedule_round(counts: dict[int, int]) -> dict[int, list[int]]:
 def schedule(sizes: dict[int, int], shares: dict[int, int]) -> list[tuple[int, int, int, int, int, list[int]]]:
     """The schedule of all rounds: (source, first round, last round, offset, round length, places).
 
-    A source that runs out gives its last blocks and leaves; the others keep their
-    proportions. Rounds with the same counts are one entry.
+    A source that runs out leaves its remaining places free; they are closed up, and in the
+    rounds after it the others keep their proportions. Rounds alike are one entry.
     """
     full = {s: n // shares[s] for s, n in sizes.items()}
     cuts = sorted({0, *full.values(), *(r + 1 for r in full.values())})
     rows, offset = [], 0
     for first, after in zip(cuts, cuts[1:]):
-        counts = {s: min(shares[s], n - first * shares[s]) for s, n in sizes.items() if n > first * shares[s]}
-        if not counts:
+        left = {s: n - first * shares[s] for s, n in sizes.items() if n > first * shares[s]}
+        if not left:
             break
-        length = sum(counts.values())
-        for source, places in schedule_round(counts).items():
-            rows.append((source, first, after - 1, offset, length, places))
-        offset += length * (after - first)
+        used = {s: places[:left[s]] for s, places in schedule_round({s: shares[s] for s in left}).items()}
+        closed = {place: k for k, place in enumerate(sorted(p for places in used.values() for p in places))}
+        for source, places in used.items():
+            rows.append((source, first, after - 1, offset, len(closed), [closed[p] for p in places]))
+        offset += len(closed) * (after - first)
     return rows
 
 
@@ -78,7 +79,7 @@ def mixed_positions(docs: DataFrame, source_col: str = "source", id_col: str = "
     by_source = docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("n"))
     if weights:
         given = F.create_map(*[F.lit(x) for item in weights.items() for x in (item[0], float(item[1]))])
-        by_source = by_source.withColumn("weight", F.coalesce(F.element_at(given, "source"), F.lit(0.0)))
+        by_source = by_source.withColumn("weight", F.coalesce(given[F.col("source")], F.lit(0.0)))
     else:
         by_source = by_source.withColumn("weight", F.pow("n", F.lit(TEMPER)))
     total, rows = by_source.agg(F.sum("weight"), F.sum("n")).first()

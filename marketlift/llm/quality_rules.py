@@ -40,10 +40,10 @@ BASE_RULES = (
     Rule("little_repetition", "100 * n_repeat_words - 50 * n_words", high=0),
 )
 RULES = (
-    Rule("word_length", "word_chars / n_words", low=2, high=20),
-    Rule("symbols_per_word", "n_symbols / n_words", high=0.1),
-    Rule("stop_words", "n_stop_words / n_words", low=0.06),
-    Rule("repeated_lines", "n_dup_lines / n_lines", high=0.5),
+    Rule("word_length", "try_divide(word_chars, n_words)", low=2, high=20),
+    Rule("symbols_per_word", "try_divide(n_symbols, n_words)", high=0.1),
+    Rule("stop_words", "try_divide(n_stop_words, n_words)", low=0.06),
+    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", high=0.5),
 )
 
 
@@ -130,7 +130,7 @@ def passes(rules: tuple[Rule, ...]) -> Column:
     """The rule table as one boolean expression; a measure without a value fails."""
     verdict = F.lit(True)
     for rule in rules:
-        value = F.try_divide(F.expr(rule.measure), F.lit(1))
+        value = F.expr(rule.measure)
         if rule.low is not None:
             verdict = verdict & F.coalesce(value >= rule.low, F.lit(False))
         if rule.high is not None:
