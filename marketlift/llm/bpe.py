@@ -25,11 +25,14 @@ from pyspark.sql.functions import pandas_udf
 
 # Each match is encoded by itself: contractions, then letters, digits, others and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Both tables of a task are rebuilt from empty when they reach these sizes.
-MAX_STATES = 250_000
-MAX_PIECES = 250_000
+# Room in the tables of a task. What comes first is mostly what is frequent; the rest is worked out each time.
+MAX_STATES = 150_000
+MAX_PIECES = 150_000
+# Results are handed on after so many texts, not held for a whole batch.
+ROWS_AT_ONCE = 128
 BYTES = [bytes([b]) for b in range(256)]
 NEVER = 1 << 32
+State = tuple[bytes, bytes, tuple[bytes, ...], tuple[int, ...]]
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -44,23 +47,22 @@ class Transducer:
         self.ranks = ranks
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
-        self._restart()
-
-    def _restart(self) -> None:
-        self.neighbours: dict[bytes, dict[bytes, bool]] = {}
+        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
         self.numbers: dict[bytes, int] = {}
         # By state: the settled token before, the pending bytes, the token that ends the
         # encoding after each of them, and the places where a later token can begin.
-        self.states: list[tuple[bytes, bytes, tuple[bytes, ...], tuple[int, ...]]] = []
+        self.states: list[State] = []
         # By state and byte: the next state times 256, and the ids that the byte settles.
         self.steps: dict[int, tuple[int, bytes]] = {}
-        self._number(b"", b"", (), (0,))
-
-    def _number(self, before: bytes, pending: bytes, ends: tuple[bytes, ...], starts: tuple[int, ...]) -> int:
-        key = b"%d %b%b" % (len(before), before, pending)
-        number = self.numbers.setdefault(key, len(self.states))
-        if number == len(self.states):
-            self.states.append((before, pending, ends, starts))
+        self._number((b"", b"", (), (0,)))
+
+    def _number(self, state: State) -> int:
+        """The number of a state; -1 if it is new and the table is full."""
+        key = b"%d %b%b" % (len(state[0]), state[0], state[1])
+        number = self.numbers.get(key, -1)
+        if number < 0 and len(self.states) < MAX_STATES:
+            number = self.numbers[key] = len(self.states)
+            self.states.append(state)
         return number
 
     def _pack(self, ends: tuple[bytes, ...], to: int) -> bytes:
@@ -87,16 +89,17 @@ class Transducer:
         return parts
 
     def _may_follow(self, before: bytes, token: bytes) -> bool:
-        after = self.neighbours.setdefault(before, {})
-        known = after.get(token)
+        known = self.neighbours.get((before, token))
         if known is None:
             both = before + token
-            known = after[token] = not before or both not in self.ranks and self.merge(both) == [before, token]
+            known = not before or both not in self.ranks and self.merge(both) == [before, token]
+            if len(self.neighbours) < 2 * MAX_STATES:
+                self.neighbours[before, token] = known
         return known
 
-    def _step(self, state: int, byte: int) -> tuple[int, bytes]:
-        """Build the transition of a state on a byte."""
-        before, pending, ends, starts = self.states[state]
+    def _advance(self, state: State, byte: int) -> tuple[State, bytes]:
+        """The state after one more byte, and the ids that the byte settles."""
+        before, pending, ends, starts = state
         pending += BYTES[byte]
         size, last, live = len(pending), None, []
         for i in starts:
@@ -116,22 +119,30 @@ class Transducer:
                 places.add(settled - len(ends[settled - 1]))
             settled = places.pop()
         live.append(size)
-        following = self._number(ends[settled - 1] if settled else before, pending[settled:], ends[settled:],
-                                 tuple([i - settled for i in live]))
-        step = self.steps[state << 8 | byte] = following << 8, self._pack(ends, settled)
-        return step
+        following = (ends[settled - 1] if settled else before, pending[settled:], ends[settled:],
+                     tuple([i - settled for i in live]))
+        return following, self._pack(ends, settled)
 
     def encode(self, piece: bytes) -> bytes:
-        if len(self.states) > MAX_STATES:
-            self._restart()
-        state, out, steps = 0, b"", self.steps
+        number, state, out, steps = 0, self.states[0], b"", self.steps
         for byte in piece:
-            step = steps.get(state | byte) or self._step(state >> 8, byte)
-            state = step[0]
-            if step[1]:
-                out += step[1]
-        _, pending, ends, _ = self.states[state >> 8]
-        return out + self._pack(ends, len(pending)) if pending else out
+            if number >= 0:
+                step = steps.get(number | byte)
+                if step:
+                    number = step[0]
+                    if step[1]:
+                        out += step[1]
+                    continue
+                state = self.states[number >> 8]
+            state, settled = self._advance(state, byte)
+            following = self._number(state) << 8
+            if number >= 0 and following >= 0:
+                steps[number | byte] = following, settled
+            number = following
+            out += settled
+        if number >= 0:
+            state = self.states[number >> 8]
+        return out + self._pack(state[2], len(state[1]))
 
 
 class StreamDecoder:
@@ -166,9 +177,8 @@ class Codec:
             ids = known.get(piece)
             if ids is None:
                 ids = encode(piece.encode("utf-8"))
-                if len(known) >= MAX_PIECES:
-                    known.clear()
-                known[piece] = ids
+                if len(known) < MAX_PIECES:
+                    known[piece] = ids
             yield ids
 
     def encode(self, text: str | None) -> bytes:
@@ -205,7 +215,8 @@ class Tokenizer:
         def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             codec = _codec(content.value, pattern)
             for batch in texts:
-                yield batch.map(codec.encode)
+                for at in range(0, len(batch), ROWS_AT_ONCE):
+                    yield batch.iloc[at:at + ROWS_AT_ONCE].map(codec.encode)
 
         return encode(text)
 
@@ -217,6 +228,7 @@ class Tokenizer:
         def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
             codec = _codec(content.value, pattern)
             for batch in packed:
-                yield batch.map(codec.decode)
+                for at in range(0, len(batch), ROWS_AT_ONCE):
+                    yield batch.iloc[at:at + ROWS_AT_ONCE].map(codec.decode)
 
         return decode(ids)
