@@ -5,9 +5,10 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff_frames
-from marketlift.plans.incremental import lift_refresh, performance_upsert, pos_upsert
+from marketlift.plans.incremental import DailyMerge, lift_refresh, performance_upsert, pos_upsert
 from marketlift.plans.jobs import open_models
 from marketlift.sources.raw import read_raw_table
 from marketlift.sources.store import checkpoint_root
@@ -39,6 +40,24 @@ def test_performance_upsert_resumes_and_equals_staging(spark, m):
     assert diff_frames(again.toPandas(), m.stg_marketing_performance.toPandas()) is None
 
 
+def test_no_row_is_lost_when_days_grow_or_leave(spark, m, odd):
+    raw = m.raw["marketing_performance_raw"]
+    root = _folder(spark, "perf_late")
+    merged = lambda rows: DailyMerge(spark, rows, BatchState(spark, root), 400).run(
+        lambda new, prev: {"ids": new.select("performance_id", "_ingest_seq")})
+    middle = raw.agg(F.expr("percentile_approx(_loaded_at, 0.5)")).first()[0]
+    # Half the rows of each day first; then the rest, without the older days.
+    merged(raw.where("_ingest_seq % 2 = 0 or _loaded_at < '2022-01-01'"))
+    merged(raw.where(F.col("_loaded_at") >= "2022-01-01"))
+    # Two exact copies of a known row arrive on a committed day.
+    copy = raw.where(F.col("_loaded_at") >= middle).limit(1)
+    merged(raw.union(copy).union(copy))
+    assert merged(raw) == BatchState(spark, root).committed()
+    read = BatchState(spark, root).read_all("ids")
+    want = raw.union(copy).union(copy).select("performance_id", "_ingest_seq")
+    assert read.exceptAll(want).count() == 0 and want.exceptAll(read).count() == 0
+
+
 def test_pos_upsert_equals_staging(spark, m):
     root = _folder(spark, "pos")
     pos_upsert(spark, m, root, days_per_commit=400, max_commits=1)
