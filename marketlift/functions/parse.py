@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,23 +48,32 @@ def round_half_up(c: Column, places: int) -> Column:
 
     The double is first brought to 10 decimal places, which removes binary noise
     such as 22.33 / 40 = 0.55824999...; the exact quotient 0.55825 then rounds
-    to 0.5583 as intended.
+    to 0.5583 as intended. Values too large for that are rounded as they are.
     """
-    return F.round(c.cast("decimal(38,10)"), places).cast("double")
+    exact = F.round(c.try_cast("decimal(38,10)"), places).cast("double")
+    return F.coalesce(exact, F.round(c.cast("double"), places))
 
 
 def ratio(num: Column, den: Column, places: int, scale: float = 1.0) -> Column:
-    """num / den * scale rounded, NULL unless den > 0 and num is not NULL."""
-    value = num / den
-    if scale != 1.0:
-        value = value * F.lit(scale)
-    return F.when((den > 0) & num.isNotNull(), round_half_up(value, places))
+    """num / den * scale rounded, NULL unless den > 0 and num is not NULL.
+
+    The quotient is taken of decimals and rounded once: 27595 / 2385563 lies just below
+    0.0115675 and gives 0.011567. Numbers with over 14 digits before the point are
+    divided as doubles.
+    """
+    exact = num.try_cast("decimal(20,6)") / den.try_cast("decimal(20,6)") * F.lit(int(scale))
+    value = F.coalesce(F.round(exact, places).cast("double"), round_half_up(num / den * F.lit(scale), places))
+    return F.when((den > 0) & num.isNotNull(), value)
 
 
 def exact_sum(c: Column | str) -> Column:
     """Sum of money values exact to 6 decimals, returned as a double.
 
     Double sums depend on row order; summing as decimal makes the result
-    independent of partitioning.
+    independent of partitioning. Amounts with over 22 digits before the point are
+    summed as doubles and added.
     """
-    return F.sum(_col(c).cast("decimal(28,6)")).cast("double")
+    amount = _col(c)
+    fitting = amount.try_cast("decimal(28,6)")
+    exact, oversized = F.sum(fitting).cast("double"), F.sum(F.when(fitting.isNull(), amount).cast("double"))
+    return F.when(oversized.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + oversized)

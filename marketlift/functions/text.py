@@ -13,7 +13,7 @@ def alnum_lower(c: Column) -> Column:
 
 def squash_spaces_lower(c: Column) -> Column:
     """Lower-cased, runs of white space made one space, trimmed."""
-    return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(c), r"(?U)\s+", " "))
 
 
 def _drop_one(s: Column) -> Column:

@@ -791,14 +791,18 @@ def dq_summary_all_flags(m: Models) -> DataFrame:
 
 
 def compare_dq_snapshots(current: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Each counter now and in the previous snapshot (absent counts as 0), flagged when it rose."""
+    """Each counter now and in the previous snapshot (absent counts as 0), flagged when it rose.
+
+    Without an earlier snapshot, previous_count and change are NULL and nothing rose.
+    """
     keys = ["source_table", "dq_flag"]
     cur = current.select(*keys, F.col("count_flagged").alias("current_count"))
     if previous is None:
-        both = cur.withColumn("previous_count", F.lit(0).cast("long"))
-    else:
-        prev = previous.select(*keys, F.col("count_flagged").alias("previous_count"))
-        both = cur.join(prev, keys, "full_outer")
+        unknown = F.lit(None).cast("long")
+        return cur.select(*keys, unknown.alias("previous_count"), F.col("current_count").cast("long"),
+                          unknown.alias("change"), flag(F.lit(False)).alias("rose"))
+    prev = previous.select(*keys, F.col("count_flagged").alias("previous_count"))
+    both = cur.join(prev, keys, "full_outer")
     both = both.select(
         *keys,
         F.coalesce("previous_count", F.lit(0)).cast("long").alias("previous_count"),

@@ -12,6 +12,7 @@ where it stopped, a repeated build changes nothing, and a change to one input
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,7 +28,18 @@ from marketlift.sources.raw import (
 from marketlift.sources.schemas import RAW_TABLES
 from marketlift.sources.store import TableStore, checkpoint_root
 
-CODE_VERSION = "marketlift-1"
+
+
+def _code_version() -> str:
+    """A digest of the source files that the tables are built with: changed code rebuilds them."""
+    package, digest = Path(__file__).resolve().parents[1], hashlib.sha256()
+    for folder in ("functions", "operators", "plans", "sources"):
+        for file in sorted((package / folder).glob("*.py")):
+            digest.update(file.read_bytes())
+    return digest.hexdigest()
+
+
+CODE_VERSION = _code_version()
 
 _TAXONOMY = ("taxonomy_lookup_raw", "taxonomy_supplement")
 

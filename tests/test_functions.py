@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlift.functions.calendar import (
     iso_week_start, prior_monday, utc_day, week_of_year_monday_first, whole_days_since_midnight,
 )
-from marketlift.functions.parse import parse_date, parse_double, parse_long, ratio, round_half_up
+from marketlift.functions.parse import exact_sum, parse_date, parse_double, parse_long, ratio, round_half_up
 from marketlift.functions.text import alnum_lower, deletion_neighbourhood, squash_spaces_lower
 
 
@@ -121,3 +121,22 @@ def test_utc_day_counts_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     expected = [(dt.date(2024, 3, 4), 3), (dt.date(2024, 3, 5), 4), (dt.date(2024, 3, 1), 0), (None, None)]
     assert all(v == expected for v in got.values()), got
+
+
+def test_ratio_rounds_once_on_the_exact_quotient(spark):
+    pairs = [(27595.0, 2385563.0), (22.33, 40.0), (1.0, 3.0), (-27595.0, 2385563.0), (1e25, 2.0), (1.0, 0.0)]
+    df = spark.createDataFrame(pairs, "a double, b double")
+    got = [r[0] for r in df.select(ratio(F.col("a"), F.col("b"), 6)).collect()]
+    assert got == [0.011567, 0.55825, 0.333333, -0.011567, 5e24, None]
+
+
+def test_numbers_with_a_line_break_are_no_numbers(spark):
+    df = spark.createDataFrame([("12\n",), ("12",), (" 12 ",), ("2024-01-02\n",)], "v string")
+    assert [r[0] for r in df.select(parse_double("v")).collect()] == [None, 12.0, 12.0, None]
+    assert [r[0] for r in df.select(parse_date("v")).collect()] == [None] * 4
+
+
+def test_oversized_amounts_are_summed(spark):
+    df = spark.createDataFrame([("1" + "0" * 23,), ("0.1",), ("0.2",), (None,)], "v string")
+    assert df.agg(exact_sum(parse_double("v"))).first()[0] == 1e23
+    assert df.where("v < '1'").agg(exact_sum(parse_double("v"))).first()[0] == 0.3
