@@ -232,3 +232,21 @@ class Tokenizer:
                     yield batch.iloc[at:at + ROWS_AT_ONCE].map(codec.decode)
 
         return decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """The token ids of a text, and the text decoded from them alone, as struct<ids, text>.
+
+        One worker does both with one vocabulary, where `encode` and `decode` in a row need
+        two workers a core.
+        """
+        content, pattern = self.content, self.pattern
+
+        @pandas_udf("ids binary, text string")
+        def there_and_back(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            codec = _codec(content.value, pattern)
+            for batch in texts:
+                for at in range(0, len(batch), ROWS_AT_ONCE):
+                    ids = [codec.encode(text) for text in batch.iloc[at:at + ROWS_AT_ONCE]]
+                    yield pd.DataFrame({"ids": ids, "text": [codec.decode(packed) for packed in ids]}, dtype=object)
+
+        return there_and_back(text)

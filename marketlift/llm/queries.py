@@ -72,11 +72,10 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count per document, with digests of the token ids and of the text decoded from them."""
-    codec = tokenizer(spark)
-    encoded = read(spark, sf_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("text"))
-    return decoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    documents = read(spark, sf_dir, "documents")
+    coded = documents.select("doc_id", tokenizer(spark).round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

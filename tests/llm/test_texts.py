@@ -134,9 +134,11 @@ def test_encoding_equals_reference_and_decodes(spark, docs, reference):
     more = spark.createDataFrame([(i, t) for i, t in enumerate(hard, 1000)], "doc_id long, text string")
     codec = queries.tokenizer(spark)
     rows = docs.select("doc_id", "text").union(more).withColumn("ids", codec.encode(F.col("text")))
+    rows = rows.withColumn("both", codec.round_trip(F.col("text")))
     for r in rows.withColumn("back", codec.decode(F.col("ids"))).collect():
         assert np.frombuffer(r.ids, "<u4").tolist() == reference.encode_ordinary(r.text or "")
         assert r.back == (r.text or "")
+        assert r.both == (r.ids, r.back)
 
 
 def test_streaming_decoder_waits_for_whole_characters(reference):
