@@ -25,8 +25,13 @@ def collect_keys(*frames_and_columns: tuple[DataFrame, str], output: str = "raw_
 
 
 def attach_campaign(df: DataFrame, campaigns: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Left join campaign columns on campaign_id; the row's own platform stays."""
-    camp = campaigns.select(F.col("campaign_id").alias("__cid"), *columns)
+    """Left join campaign columns, product_id among them, on campaign_id; the row's own platform stays.
+
+    A campaign whose SKU several products share counts for the lowest product id, so
+    no row is repeated.
+    """
+    first = F.min_by(F.struct(*columns), F.struct("product_id"))
+    camp = campaigns.groupBy(F.col("campaign_id").alias("__cid")).agg(first.alias("__c")).select("__cid", "__c.*")
     return df.join(camp, df["campaign_id"] == camp["__cid"], "left").drop("__cid")
 
 
@@ -87,11 +92,12 @@ def select_baseline(baselines: DataFrame, preferred_method: str) -> DataFrame:
     )
 
 
-def campaign_exposure(campaigns: DataFrame, pos: DataFrame, salt_buckets: int = 1) -> DataFrame:
+def campaign_exposure(campaigns: DataFrame, pos: DataFrame, salt_buckets: int = 1,
+                      carried: Sequence[str] = ()) -> DataFrame:
     """Resolvable campaigns paired with non-return point-of-sale rows of the same
     product whose week lies in the flight (all retailers; every overlapping
     campaign gets the whole week). ``salt_buckets`` spreads a hot product-week
-    over several tasks by retailer."""
+    over several tasks by retailer; ``carried`` names further columns to keep of ``pos``."""
     camps = campaigns.where(F.col("product_key_is_resolvable") == 1).select(
         "campaign_id", F.col("product_id").alias("__cpid"),
         F.col("start_date").alias("campaign_start_date"), F.col("end_date").alias("campaign_end_date"),
@@ -101,7 +107,7 @@ def campaign_exposure(campaigns: DataFrame, pos: DataFrame, salt_buckets: int =
         "product_id", "retailer_id", "week_start_date",
         F.col("units_sold").alias("actual_units"), F.col("gross_sales").alias("actual_sales"),
         "is_confirmed_promo_week", "is_oos", "is_low_stock", "promo_type", "expected_discount_pct",
-        "dq_orphaned_retailer_id", "dq_orphaned_product_key",
+        "dq_orphaned_retailer_id", "dq_orphaned_product_key", *carried,
     )
     return interval_join(
         rows, camps, ["product_id"], ["__cpid"], "week_start_date",

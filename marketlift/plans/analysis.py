@@ -110,14 +110,11 @@ def unmapped_event_volume(m: Models) -> DataFrame:
 
 # -- lift summaries ---------------------------------------------------------------------
 def _pct(actual: str, expected: str) -> F.Column:
-    return F.when(
-        F.col(expected) > 0,
-        round_half_up((F.col(actual) - F.col(expected)) / F.col(expected), 4),
-    )
+    return ratio(F.col(actual) - F.col(expected), F.col(expected), 4)
 
 
-def headline_lift(m: Models) -> DataFrame:
-    """Lift per campaign from clean weeks only; confounded weeks reported apart."""
+def headline_lift(m: Models, with_confounded_sums: bool = False) -> DataFrame:
+    """Lift per campaign from clean weeks only; confounded weeks reported apart, on request with their sums."""
     lift = m.fct_marketing_lift
     label = F.col("lift_confidence")
     clean_u = (label == "clean") & F.col("actual_units").isNotNull() & F.col("expected_units").isNotNull()
@@ -136,15 +133,16 @@ def headline_lift(m: Models) -> DataFrame:
         total(clean_u, "expected_units").alias("clean_expected_units"),
         total(clean_s, "actual_sales").alias("clean_actual_sales"),
         total(clean_s, "expected_sales").alias("clean_expected_sales"),
-        total(conf_u, "actual_units").alias("__conf_actual"),
-        total(conf_u, "expected_units").alias("__conf_expected"),
+        total(conf_u, "actual_units").alias("confounded_actual_units"),
+        total(conf_u, "expected_units").alias("confounded_expected_units"),
     )
     return agg.select(
         "campaign_id", "clean_rows", "confounded_rows", "incomplete_rows", "unresolvable_rows",
         "clean_actual_units", "clean_expected_units", "clean_actual_sales", "clean_expected_sales",
         _pct("clean_actual_units", "clean_expected_units").alias("clean_pct_unit_lift"),
         _pct("clean_actual_sales", "clean_expected_sales").alias("clean_pct_sales_lift"),
-        _pct("__conf_actual", "__conf_expected").alias("confounded_pct_unit_lift"),
+        _pct("confounded_actual_units", "confounded_expected_units").alias("confounded_pct_unit_lift"),
+        *(["confounded_actual_units", "confounded_expected_units"] if with_confounded_sums else []),
     )
 
 
@@ -261,7 +259,10 @@ def average_selling_price(m: Models) -> DataFrame:
 
 
 def category_weekly_sales(m: Models) -> DataFrame:
-    rows = pos_once(m).where(F.col("week_start_date").isNotNull())
+    """Weekly units, sales and returns per category; a sale under a shared SKU counts for the lowest product id."""
+    product = m.int_product_key_resolution.groupBy(F.col("raw_key").alias("product_key")).agg(
+        F.min("resolved_product_id").alias("product_id"))
+    rows = m.stg_pos_weekly.where(F.col("week_start_date").isNotNull()).join(product, "product_key", "left")
     prod = m.dim_product.select(F.col("product_id").alias("__pid"), "category")
     rows = rows.join(prod, rows["product_id"] == prod["__pid"], "left")
     sale = F.col("is_return_adjustment") == 0

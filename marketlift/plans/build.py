@@ -204,6 +204,24 @@ def default_warehouse(spark: SparkSession, location: str) -> str:
     return f"{checkpoint_root(spark)}/marketlift/warehouse-{_digest(location)[:12]}"
 
 
+class Warehouse(TableStore):
+    """The built tables of one raw location, shared by all analyses.
+
+    A table is read while its inputs, settings and code are unchanged. One that is
+    missing or outdated is written when an analysis needs it, for the next ones too.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, settings: Settings | None = None):
+        super().__init__(spark, default_warehouse(spark, location))
+        self.signatures = table_signatures(self, RawSource(location), settings or Settings())
+
+    def up_to_date(self, name: str) -> DataFrame | None:
+        return self.read(name, self.signatures[name])
+
+    def write(self, name: str, df: DataFrame, signature: str = "x") -> DataFrame:
+        return super().write(name, df, self.signatures.get(name, signature))
+
+
 def build_all_models(spark: SparkSession, location: str, warehouse: str | None = None,
                      settings: Settings | None = None) -> DataFrame:
     """Rebuild all 24 tables in full and report each table's row count read back."""

@@ -7,9 +7,13 @@ table as read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlift.config import Settings
+from marketlift.plans import analysis, reports
+from marketlift.plans.build import Warehouse
 from marketlift.plans.models import REUSED_TABLES, REUSED_WITH_STAGED_POS, Models
 from marketlift.sources import raw as raw_sources
 from marketlift.sources.store import Workspace
@@ -124,71 +128,74 @@ def dq_summary(spark, location):
 
 
 # -- analyses ----------------------------------------------------------------------------
-def _models(spark: SparkSession, location: str, purpose: str) -> Models:
-    return open_models(spark, location, purpose=purpose)
+def _models(spark: SparkSession, location: str) -> Models:
+    """Models that read the built tables of the location, and build only what is missing or outdated."""
+    return Models.from_location(spark, location, store=Warehouse(spark, location), keep=REUSED_WITH_STAGED_POS)
 
 
 def campaign_weekly_spend(spark, location):
-    return _models(spark, location, "weekly_spend").campaign_weekly_spend("project")
+    return _models(spark, location).campaign_weekly_spend("project")
 
 
 def campaign_weekly_spend_iso(spark, location):
-    return _models(spark, location, "weekly_spend_iso").campaign_weekly_spend("iso")
+    return _models(spark, location).campaign_weekly_spend("iso")
 
 
 def campaign_weekly_funnel(spark, location):
-    return _models(spark, location, "weekly_funnel").campaign_weekly_funnel("project")
-
-
-def _analysis(name: str, purpose: str | None = None, write: bool = False, **params):
-    from marketlift.plans import analysis
+    return _models(spark, location).campaign_weekly_funnel("project")
 
-    fn = getattr(analysis, name)
 
+def _analysis(fn: Callable[..., DataFrame], write: bool = False) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, location: str) -> DataFrame:
-        m = _models(spark, location, purpose or name)
-        out = fn(m, **params)
-        return m.store.write(name, out) if write else out
+        m = _models(spark, location)
+        out = fn(m)
+        return m.store.write(fn.__name__, out) if write else out
 
-    job.__name__ = name
+    job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-campaign_efficiency = _analysis("campaign_efficiency")
-headline_lift = _analysis("headline_lift")
-average_selling_price = _analysis("average_selling_price")
-attributed_vs_pos = _analysis("attributed_vs_pos")
-franchise_marketing_return = _analysis("franchise_marketing_return")
-dq_summary_all_flags = _analysis("dq_summary_all_flags")
-quarantine_unresolvable_rows = _analysis("quarantine_unresolvable_rows", write=True)
-promote_approved_suggestions = _analysis("promote_approved_suggestions", write=True)
-unmapped_event_volume = _analysis("unmapped_event_volume")
-approx_distinct_products_per_retailer = _analysis("approx_distinct_products_per_retailer")
-approx_weekly_units_quantiles = _analysis("approx_weekly_units_quantiles")
-approx_weekly_spend_percentiles = _analysis("approx_weekly_spend_percentiles")
-taxonomy_match_candidates = _analysis("taxonomy_match_candidates")
-monthly_platform_spend = _analysis("monthly_platform_spend")
-category_weekly_sales = _analysis("category_weekly_sales")
-campaign_funnel_rates = _analysis("campaign_funnel_rates")
-top_campaigns_by_clean_lift = _analysis("top_campaigns_by_clean_lift")
-stock_status_share = _analysis("stock_status_share")
-return_adjustment_report = _analysis("return_adjustment_report")
-unmapped_taxonomy_values = _analysis("unmapped_taxonomy_values")
-suggestion_review_queue = _analysis("suggestion_review_queue")
-resolution_coverage = _analysis("resolution_coverage")
-promo_week_uplift = _analysis("promo_week_uplift")
-compute_baselines = _analysis("compute_baselines")
-retailer_match_candidates = _analysis("retailer_match_candidates")
-retailer_duplicate_clusters = _analysis("retailer_duplicate_clusters")
-pos_sales_spikes = _analysis("pos_sales_spikes")
-retailer_reporting_gaps = _analysis("retailer_reporting_gaps")
-orphan_key_report = _analysis("orphan_key_report")
-promo_overlap_report = _analysis("promo_overlap_report")
-baseline_method_conflicts = _analysis("baseline_method_conflicts")
-late_pos_rows = _analysis("late_pos_rows")
-late_performance_rows = _analysis("late_performance_rows")
-pos_grain_violations = _analysis("pos_grain_violations")
+campaign_efficiency = _analysis(analysis.campaign_efficiency)
+headline_lift = _analysis(analysis.headline_lift)
+average_selling_price = _analysis(analysis.average_selling_price)
+attributed_vs_pos = _analysis(analysis.attributed_vs_pos)
+franchise_marketing_return = _analysis(analysis.franchise_marketing_return)
+dq_summary_all_flags = _analysis(analysis.dq_summary_all_flags)
+quarantine_unresolvable_rows = _analysis(analysis.quarantine_unresolvable_rows, write=True)
+promote_approved_suggestions = _analysis(analysis.promote_approved_suggestions, write=True)
+unmapped_event_volume = _analysis(analysis.unmapped_event_volume)
+approx_distinct_products_per_retailer = _analysis(analysis.approx_distinct_products_per_retailer)
+approx_weekly_units_quantiles = _analysis(analysis.approx_weekly_units_quantiles)
+approx_weekly_spend_percentiles = _analysis(analysis.approx_weekly_spend_percentiles)
+taxonomy_match_candidates = _analysis(analysis.taxonomy_match_candidates)
+monthly_platform_spend = _analysis(analysis.monthly_platform_spend)
+category_weekly_sales = _analysis(analysis.category_weekly_sales)
+campaign_funnel_rates = _analysis(analysis.campaign_funnel_rates)
+top_campaigns_by_clean_lift = _analysis(analysis.top_campaigns_by_clean_lift)
+stock_status_share = _analysis(analysis.stock_status_share)
+return_adjustment_report = _analysis(analysis.return_adjustment_report)
+unmapped_taxonomy_values = _analysis(analysis.unmapped_taxonomy_values)
+suggestion_review_queue = _analysis(analysis.suggestion_review_queue)
+resolution_coverage = _analysis(analysis.resolution_coverage)
+promo_week_uplift = _analysis(analysis.promo_week_uplift)
+compute_baselines = _analysis(analysis.compute_baselines)
+retailer_match_candidates = _analysis(analysis.retailer_match_candidates)
+retailer_duplicate_clusters = _analysis(analysis.retailer_duplicate_clusters)
+pos_sales_spikes = _analysis(analysis.pos_sales_spikes)
+retailer_reporting_gaps = _analysis(analysis.retailer_reporting_gaps)
+orphan_key_report = _analysis(analysis.orphan_key_report)
+promo_overlap_report = _analysis(analysis.promo_overlap_report)
+baseline_method_conflicts = _analysis(analysis.baseline_method_conflicts)
+late_pos_rows = _analysis(analysis.late_pos_rows)
+late_performance_rows = _analysis(analysis.late_performance_rows)
+pos_grain_violations = _analysis(analysis.pos_grain_violations)
+results_by_strategy = _analysis(reports.results_by_strategy)
+monthly_marketing_scorecard = _analysis(reports.monthly_marketing_scorecard)
+rpt_marketing_effectiveness_iso = _analysis(reports.rpt_marketing_effectiveness_iso, write=True)
+lift_by_baseline_method = _analysis(reports.lift_by_baseline_method)
+lift_merged_retailers = _analysis(reports.lift_merged_retailers)
+profile_raw_tables = _analysis(reports.profile_raw_tables)
 
 
 def validate_raw_tables(spark: SparkSession, location: str) -> DataFrame:

@@ -9,9 +9,10 @@ from storage instead of from the raw scan.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlift.config import Settings
@@ -132,23 +133,24 @@ def campaign_weekly_spend(perf_fact: DataFrame, rule: str = "project") -> DataFr
     return facts.weekly_efficiency(agg).select(*WEEKLY_SPEND_COLUMNS)
 
 
+def funnel_totals(prefix: str = "") -> list[Column]:
+    """Sums of awareness impressions, consideration events and conversion events."""
+    stage = F.col("canonical_stage")
+    parts = {
+        "awareness_impressions": (stage == "awareness") & (F.col("canonical_event_type") == "impression"),
+        "consideration_events": stage == "consideration",
+        "conversion_events": stage == "conversion",
+    }
+    return [F.sum(F.when(part, F.col("event_count")).otherwise(F.lit(0))).cast("long").alias(prefix + name)
+            for name, part in parts.items()]
+
+
 def campaign_weekly_funnel(funnel_fact: DataFrame, rule: str = "project") -> DataFrame:
     """Weekly awareness impressions, consideration and conversion events per campaign."""
     rows = funnel_fact.where(F.col("dq_null_event_count") == 0).withColumn(
         "week_start_date", week_label(F.col("event_date"), rule)
     )
-    stage = F.col("canonical_stage")
-
-    def total(cond):
-        return F.sum(F.when(cond, F.col("event_count")).otherwise(F.lit(0))).cast("long")
-
-    return rows.groupBy("campaign_id", "week_start_date").agg(
-        total((stage == "awareness") & (F.col("canonical_event_type") == "impression")).alias(
-            "weekly_awareness_impressions"
-        ),
-        total(stage == "consideration").alias("weekly_consideration_events"),
-        total(stage == "conversion").alias("weekly_conversion_events"),
-    ).select(*WEEKLY_FUNNEL_COLUMNS)
+    return rows.groupBy("campaign_id", "week_start_date").agg(*funnel_totals("weekly_")).select(*WEEKLY_FUNNEL_COLUMNS)
 
 
 def dq_summary(tables: dict[str, DataFrame], lift: DataFrame,
@@ -191,6 +193,17 @@ def dq_summary(tables: dict[str, DataFrame], lift: DataFrame,
     )
 
 
+def model_table(build: Callable[[Models], DataFrame]) -> cached_property:
+    """A table of the graph, made once per instance: read if the store has it up to date, else built."""
+
+    @wraps(build)
+    def table(models: Models) -> DataFrame:
+        published = models.store.up_to_date(build.__name__) if models.store else None
+        return build(models) if published is None else published
+
+    return cached_property(table)
+
+
 class Models:
     """Lazily built models over one set of raw tables."""
 
@@ -242,7 +255,7 @@ class Models:
         return getattr(self, name)
 
     # -- taxonomy -----------------------------------------------------------------
-    @cached_property
+    @model_table
     def stg_taxonomy_lookup(self) -> DataFrame:
         return staging.stage_taxonomy_lookup(
             self.raw["taxonomy_lookup_raw"], self.raw["taxonomy_supplement"]
@@ -260,17 +273,17 @@ class Models:
         )
 
     # -- staging --------------------------------------------------------------------
-    @cached_property
+    @model_table
     def stg_products(self) -> DataFrame:
         return self._kept("stg_products", staging.stage_products(self.raw["products_raw"], self.primary_canon))
 
-    @cached_property
+    @model_table
     def stg_retailers(self) -> DataFrame:
         return staging.stage_retailers(
             self.raw["retailers_raw"], self.canon, self.settings.duplicate_retailer_watchlist
         )
 
-    @cached_property
+    @model_table
     def stg_campaigns(self) -> DataFrame:
         return self._kept(
             "stg_campaigns",
@@ -279,18 +292,18 @@ class Models:
             ),
         )
 
-    @cached_property
+    @model_table
     def stg_marketing_performance(self) -> DataFrame:
         return self._kept(
             "stg_marketing_performance",
             staging.stage_marketing_performance(self.raw["marketing_performance_raw"], self.canon),
         )
 
-    @cached_property
+    @model_table
     def stg_funnel_events(self) -> DataFrame:
         return staging.stage_funnel_events(self.raw["platform_funnel_events_raw"], self.canon)
 
-    @cached_property
+    @model_table
     def stg_pos_weekly(self) -> DataFrame:
         return self._kept(
             "stg_pos_weekly",
@@ -300,15 +313,15 @@ class Models:
             ),
         )
 
-    @cached_property
+    @model_table
     def stg_pos_baseline(self) -> DataFrame:
         return staging.stage_pos_baseline(self.raw["pos_baseline_history_raw"])
 
-    @cached_property
+    @model_table
     def stg_promo_calendar(self) -> DataFrame:
         return staging.stage_promo_calendar(self.raw["promo_calendar_raw"], self.raw["retailers_raw"])
 
-    @cached_property
+    @model_table
     def stg_ai_taxonomy_suggestions(self) -> DataFrame:
         return staging.stage_taxonomy_suggestions(self.raw["ai_taxonomy_suggestions_raw"])
 
@@ -328,43 +341,43 @@ class Models:
             (r["pos_baseline_history_raw"], "product_key"),
         )
 
-    @cached_property
+    @model_table
     def int_product_key_resolution(self) -> DataFrame:
         return self._kept(
             "int_product_key_resolution",
             resolve_product_keys(self.product_keys, self.stg_products),
         )
 
-    @cached_property
+    @model_table
     def int_funnel_event_mapping(self) -> DataFrame:
         return map_funnel_events(self.stg_funnel_events, event_rules(self.spark))
 
-    @cached_property
+    @model_table
     def int_date_spine(self) -> DataFrame:
         return date_spine(self.spark, self.settings.spine_start, self.settings.spine_end)
 
     # -- dimensions ---------------------------------------------------------------------
-    @cached_property
+    @model_table
     def dim_product(self) -> DataFrame:
         return self.stg_products
 
-    @cached_property
+    @model_table
     def dim_retailer(self) -> DataFrame:
         return self.stg_retailers.drop("dq_orphaned_in_pos")
 
-    @cached_property
+    @model_table
     def dim_campaign(self) -> DataFrame:
         return self._kept(
             "dim_campaign",
             attach_resolution(self.stg_campaigns, self.int_product_key_resolution, "mapped_product_key"),
         )
 
-    @cached_property
+    @model_table
     def dim_date(self) -> DataFrame:
         return self.int_date_spine
 
     # -- facts ----------------------------------------------------------------------------
-    @cached_property
+    @model_table
     def fct_marketing_performance(self) -> DataFrame:
         perf = self.stg_marketing_performance.drop("dq_duplicate_record")
         df = facts.attach_campaign(perf, self.dim_campaign, ["product_id", "funnel_stage", "campaign_type"])
@@ -374,11 +387,11 @@ class Models:
             "is_standard_attribution_window",
         )
 
-    @cached_property
+    @model_table
     def fct_funnel_performance(self) -> DataFrame:
         return facts.attach_campaign(self.int_funnel_event_mapping, self.dim_campaign, ["product_id"])
 
-    @cached_property
+    @model_table
     def fct_pos_weekly(self) -> DataFrame:
         return self._kept("fct_pos_weekly", self.pos_fact(self.stg_pos_weekly))
 
@@ -390,7 +403,7 @@ class Models:
             pos, self.stg_promo_calendar, self.settings.one_promo_per_week
         ).select(*FCT_POS_COLUMNS)
 
-    @cached_property
+    @model_table
     def fct_pos_baseline(self) -> DataFrame:
         b = self.stg_pos_baseline.drop("dq_null_avg_sales").withColumnRenamed(
             "product_key", "product_key_raw"
@@ -407,14 +420,15 @@ class Models:
         best = facts.select_baseline(self.fct_pos_baseline, self.settings.preferred_baseline_method)
         return self._kept("selected_baseline", best)
 
-    def lift_rows(self, pos_fact: DataFrame) -> DataFrame:
-        """Lift rows for the given point-of-sale fact rows (all campaigns and baselines)."""
+    def lift_rows(self, pos_fact: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """Lift rows for the given point-of-sale fact rows (all campaigns and baselines),
+        with more columns of the fact if asked for."""
         exposure = facts.campaign_exposure(
-            self.dim_campaign, pos_fact, self.settings.exposure_salt_buckets
+            self.dim_campaign, pos_fact, self.settings.exposure_salt_buckets, carried
         )
-        return facts.attach_baseline(exposure, self.selected_baseline).select(*LIFT_COLUMNS)
+        return facts.attach_baseline(exposure, self.selected_baseline).select(*LIFT_COLUMNS, *carried)
 
-    @cached_property
+    @model_table
     def fct_marketing_lift(self) -> DataFrame:
         return self._kept("fct_marketing_lift", self.lift_rows(self.fct_pos_weekly))
 
@@ -425,14 +439,14 @@ class Models:
     def campaign_weekly_funnel(self, rule: str = "project") -> DataFrame:
         return campaign_weekly_funnel(self.fct_funnel_performance, rule)
 
-    @cached_property
+    @model_table
     def rpt_marketing_effectiveness(self) -> DataFrame:
         return facts.assemble_effectiveness(
             self.fct_marketing_lift, self.dim_campaign, self.dim_product, self.dim_retailer,
             self.campaign_weekly_spend(), self.campaign_weekly_funnel(),
         )
 
-    @cached_property
+    @model_table
     def mart_data_quality_summary(self) -> DataFrame:
         return self.data_quality_summary()
 

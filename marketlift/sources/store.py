@@ -139,6 +139,10 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def up_to_date(self, name: str) -> DataFrame | None:
+        """The stored table if it is known to match its inputs, which a plain store never knows."""
+        return None
+
     def read(self, name: str, signature: str | None = None) -> DataFrame | None:
         version = self.current_version(name, signature)
         if version is None:
