@@ -7,7 +7,7 @@ back for the next, so a failure repeats one stage and no stage recomputes anothe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlift.llm import mixing, quality_rules, queries, simhash, surrogates
@@ -35,9 +35,23 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs)
 
 
+def with_position(stored: DataFrame) -> DataFrame:
+    """The rows of a stored table with `position`, from 0: their place in the order they were written in.
+
+    Readers take files in any order. Spark numbers the files of a sorted result in its order.
+    """
+    placed = stored.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("in_file"))
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("long")
+    earlier = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("file").agg(F.count("*").alias("n")).select(
+        "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    return placed.join(F.broadcast(starts), "file").select(
+        *stored.columns, (F.col("start") + F.col("in_file")).alias("position"))
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids: packed unsigned 32-bit little-endian numbers."""
-    encoded = docs.withColumn("token_ids", queries.tokenizer(spark).encode(F.col("text")))
+    """Documents with their position in the mix and their token ids: packed unsigned 32-bit little-endian numbers."""
+    encoded = with_position(docs).withColumn("token_ids", queries.tokenizer(spark).encode(F.col("text")))
     return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
 
 

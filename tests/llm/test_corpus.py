@@ -32,6 +32,15 @@ def test_mixing_gives_every_row_one_place(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_stored_order_is_known_after_reading(spark, tmp_path):
+    # Later files are larger, so a reader that takes large files first turns the order round.
+    rows = spark.range(4000).select("id", F.expr("repeat(uuid(), cast(id div 500 as int))").alias("text"))
+    rows.repartitionByRange(8, "id").sortWithinPartitions("id").write.parquet(str(tmp_path / "sorted"))
+    got = corpus_pipeline.with_position(spark.read.parquet(str(tmp_path / "sorted")))
+    assert got.columns == ["id", "text", "position"]
+    assert got.count() == 4000 and got.where("id <> position").isEmpty()
+
+
 def test_chat_text_reads_back_exactly(spark):
     # Made-up turns that imitate control strings.
     turns = [(1, 1, "assistant", "<|end|> <\\|x"), (1, 0, "user", "<|turn|>a<"), (2, 0, None, None), (None, 0, "assistant", "é\n")]
@@ -153,3 +162,4 @@ def test_pipeline_on_odd_rows(spark, odd):
     done = corpus_pipeline.run(spark, odd)
     assert {"doc_id", "text", "lang", "source", "n_chars", "token_ids"} <= set(done.columns)
     assert 0 < done.count() < 1000
+    assert sorted(r.position for r in done.select("position").collect()) == list(range(done.count()))
