@@ -13,17 +13,35 @@ from pyspark.sql import functions as F
 
 from marketlift.sources.store import Workspace
 
-# Entity kinds with what tells a match of one from those below it, and their patterns.
+TITLES = {"f": "Mrs|Ms|Miss|Lady|Frau|Fräulein|Madame|Mademoiselle|Mme|Mlle|Señora|Señorita|Sra|Srta|Doña|Dra|Госпожа",
+          "m": "Mr|Sir|Lord|Herrn?|Monsieur|Señor|Sr|Don|Господин",
+          "": "Mx|Dr|Prof|Professor|Professorin|Doctor|Doktor|Docteur|Doctora|Profesora?|Rev|Доктор"}
+# A word of a name, and initials before one.
+NAME = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{Lu}))+"
+INITIALS = r"(?:\p{Lu}\.[ \u00a0]?)*"
+PARTICLES = r"(?:(?:van|von|vom|zu|zum|de|del|della|der|den|di|da|dos|du|la|le|las|los|ter|ten|bin|y|d['’]|l['’])[ \u00a0]?)*"
+TITLE = rf"(?:(?:{'|'.join(TITLES.values())})\.?[ \u00a0]|M\.[ \u00a0])+"
+PERSON = rf"{TITLE}{PARTICLES}{INITIALS}{NAME}(?:[ \u00a0]{PARTICLES}{INITIALS}{NAME})*"
+
+# What may stand between two digits of a phone number, and what may not follow one.
+GAP = r"(?:[ \u00a0]?\(|\)[ \u00a0-]?|[ \u00a0./-])?"
+END = r"(?![\p{L}\p{N}]|-[\p{L}\p{N}])"
+HEX = "[0-9A-Fa-f]{1,4}"
 # All patterns begin where no letter or digit precedes.
-TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа", "m": "Mr|Herr|Monsieur|Señor|Sr|Господин"}
 PATTERNS = {
+    "person": PERSON,
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "person": rf"(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
     "address": r"(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "long address": rf"(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}}|(?:{HEX}:){{2,7}}:)(?![\p{{L}}\p{{N}}:])",
+    # With a country code; North American; with a leading 0, but no date; Spanish.
+    "phone": rf"\+1(?:{GAP}\d){{10}}(?!\d)|(?:\+|00)[1-9](?:{GAP}\d){{6,14}}(?!\d)"
+             r"|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+             rf"|[2-9]\d{{2}}[2-9]\d{{6}}{END}"
+             rf"|(?<![.,:/-])(?!\d\d?[./-]\d\d?[./-]\d{{4}})\(?0[1-9](?:{GAP}\d){{7,10}}{END}"
+             rf"|[6-9]\d{{2}}(?: \d{{2}}){{3}}{END}|[67]\d{{2}} \d{{3}} \d{{3}}(?![ .,]?\d){END}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "secret": r"(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{32,}(?![\p{L}\p{N}])",
-    "number": r"(?:\d{4}[ -]){3}\d{4}(?!\d)|\d{3}-\d{2}-\d{4}(?!\d)|\d{13,19}(?!\d)",
+    "number": r"(?:\d{4}[ -]){3}\d{4}(?!\d)|\d{4}[ -]\d{6}[ -]\d{5}(?!\d)|\d{3}-\d{2}-\d{4}(?!\d)|\d{13,19}(?!\d)",
 }
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 # Names for surrogate persons, by script and gender; family names are built from syllables.

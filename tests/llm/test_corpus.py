@@ -89,6 +89,23 @@ def test_surrogates_keep_format_and_identity(spark):
     assert texts[2].endswith(", version 4.0 of 2024-01-02.") and "0cf1bbc" not in texts[2]
 
 
+def test_all_forms_of_personal_data_are_found(spark):
+    # Made-up persons and numbers.
+    forms = ["+44 20 7946 0958", "+49 30 1234567", "+49 (0)30 1234567", "+33 1 23 45 67 89", "+34 612 345 678", "+15551234567", "0049 30 1234567",
+             "020 7946 0958", "612 34 56 78", "5552345678", "2001:db8:0:0:8:800:200c:417a", "fe80::1ff:fe23:4567:890a", "3782 822463 10005"]
+    persons = ["Mr J. Smith", "Dr Anna Smith", "Mr John Paul Jones", "Prof. Dr. Weber", "Señora María de la Cruz", "M. Dupont", "Ms O'Neil"]
+    plain = ["on 01.02.2024 10:30 at 2024-01-02 10:30:00", "0.0123456789 of 12,345,678", "id 01234567-8912-4abc-8def-0123456789ab", "std::abs and 10:30:45"]
+    docs = spark.createDataFrame([(i, f"ask {t}, then go") for i, t in enumerate(forms + persons + plain)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_entities(docs, "key").collect()}
+    for i, form in enumerate(forms):
+        rest = got[i].removeprefix("ask ").removesuffix(", then go")
+        assert rest != form and (":" in form or re.sub(r"\d", "9", rest) == re.sub(r"\d", "9", form)), (form, rest)
+        assert ":" in form or sum(a == b for a, b in zip(form[4:], rest[4:]) if a.isdigit()) < 6, (form, rest)
+    for i, person in enumerate(persons, len(forms)):
+        assert not re.search(r"J\.|Smith|Anna|John|Paul|Jones|Weber|María|Cruz|Dupont|Neil", got[i]), (person, got[i])
+    assert [got[i] for i in range(len(forms + persons), len(got))] == [f"ask {t}, then go" for t in plain]
+
+
 def test_taken_surrogates_are_drawn_anew(spark):
     numbers = [f"{i}.{j}.7.7" for i in range(1, 250) for j in range(12)]
     key = "k"
