@@ -106,6 +106,20 @@ def test_all_forms_of_personal_data_are_found(spark):
     assert [got[i] for i in range(len(forms + persons), len(got))] == [f"ask {t}, then go" for t in plain]
 
 
+def test_every_mention_of_an_entity_has_one_surrogate(spark):
+    # Made-up persons and numbers.
+    text = ("Mrs Anna Smith|Mrs. Smith|Anna Smith|Smith|A. Smith|+1 (555) 123-4567|555-123-4567|Anna@x.com|anna@x.com|"
+            "4111 1111 1111 1111|4111111111111111|2001:db8::1|2001:0DB8:0:0:0:0:0:1|The Smithsonian")
+    docs = spark.createDataFrame([(1, text), (2, "Mr Smith|Smith"), (3, "Smith")], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("|") for r in surrogates.replace_entities(docs, "key").collect()}
+    full, short, untitled, family, initial, phone, local, mail, lower, card, joined, brief, whole, other = got[1]
+    _, first, last = full.split(" ")
+    assert (short, untitled, family, initial) == (f"Mrs. {last}", f"{first} {last}", last, f"{first[0]}. {last}")
+    assert phone == f"+1 ({local[:3]}) {local[4:]}" and mail.lower() == lower and mail[0].isupper()
+    assert card.replace(" ", "") == joined and brief == whole and other == "The Smithsonian"
+    assert got[2] == [f"Mr {last}", last] and got[3] == ["Smith"]
+
+
 def test_taken_surrogates_are_drawn_anew(spark):
     numbers = [f"{i}.{j}.7.7" for i in range(1, 250) for j in range(12)]
     key = "k"
