@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TURN, BODY, END = "<|turn|>", "<|body|>", "<|end|>"
-PART_TYPE = ("struct<kind: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>")
+PART_FIELDS = {"kind": "string", "text": "string", "ref": "string", "width": "int", "height": "int", "seconds": "double", "pages": "int"}
 FORMATTED = ("formatted string, loss_spans array<struct<start: int, stop: int>>, "
              "attachments array<struct<kind: string, ref: string, at: int, tokens: long>>")
 
@@ -92,11 +92,13 @@ def format_messages(messages: DataFrame, conversation_col: str = "conv_id", turn
     """Per message: conversation, turn, formatted text, loss_spans and attachments.
 
     parts_col holds an array of structs with `kind` (text, image, audio or document) and
-    what that kind needs of PART_TYPE. Spans and places are code points into the
+    what that kind needs of PART_FIELDS. Spans and places are code points into the
     formatted text; spans cover the texts of the assistant. Null roles, texts and parts
     count as empty. Repeated rows stay; other columns are not returned.
     """
-    wanted = F.transform(parts_col, lambda p: F.from_json(F.to_json(p), PART_TYPE))
+    given = messages.select(parts_col).schema[0].dataType.elementType.names
+    wanted = F.transform(parts_col, lambda p: F.struct(*[
+        (p[name] if name in given else F.lit(None)).try_cast(kind).alias(name) for name, kind in PART_FIELDS.items()]))
     rows = messages.select(F.col(conversation_col).alias("conv"), F.col(turn_col).alias("turn"),
                            F.col(role_col).alias("role"), wanted.alias("parts"))
 

@@ -53,6 +53,14 @@ def test_chat_text_reads_back_exactly(spark):
     assert back[2].turns_sha256 == digest("\n\n") and back[None].loss_chars == 2
 
 
+def test_long_messages_stay_whole(spark):
+    # A made-up turn of 21 million characters.
+    rows = spark.range(1).select(F.col("id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("user").alias("role"),
+                                 chat.text_part(F.repeat(F.lit("a"), F.lit(21_000_000))).alias("parts"))
+    formatted = chat.format_messages(rows).select(F.length("formatted")).first()[0]
+    assert formatted == 21_000_000 + len(chat.TURN + "user" + chat.BODY + chat.END)
+
+
 def test_attachments_become_placeholders_in_order():
     part = dict.fromkeys(("text", "ref", "width", "height", "seconds", "pages"))
     done = chat.format_message("user", [part | {"kind": "text", "text": "see"}, part | {"kind": "image", "ref": "a.png", "width": 28, "height": 15},
