@@ -1,29 +1,22 @@
-"""Learned helpers for taxonomy stewards and analysts, on Spark ML.
+"""Helpers for taxonomy stewards and analysts, learned with Spark ML or by similarity.
 
 - ``score_pending_suggestions``: a logistic model trained on reviewed machine
   suggestions scores pending ones by their chance of approval.
 - ``suggest_mappings``: proposes a canonical value for each unmapped raw value
-  from the most similar mapped raw value of the same type (MinHash LSH over
-  character bigrams, so candidates are found without comparing all pairs).
+  from the most similar mapped raw value of the same type, by character bigrams.
 - ``forecast_units``: a regression on each series' recent history, trained on
   weeks outside any campaign flight, forecasts weekly units for campaign weeks.
+  Where history is short, averages stand in for the weeks that are missing.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    HashingTF,
-    MinHashLSH,
-    NGram,
-    OneHotEncoder,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlift.functions.text import alnum_lower
@@ -99,44 +92,30 @@ def score_pending_suggestions(m: Models) -> DataFrame:
 
 
 # -- mapping suggestions -------------------------------------------------------------------
-def _bigram_vectors(df: DataFrame, text: str, features: str) -> DataFrame:
-    chars = F.split(F.concat(F.lit("^"), alnum_lower(F.col(text)), F.lit("$")), "")
-    tokens = df.withColumn("__chars", chars)
-    grams = NGram(n=2, inputCol="__chars", outputCol="__grams").transform(tokens)
-    return HashingTF(inputCol="__grams", outputCol=features, numFeatures=1 << 16, binary=True).transform(grams)
+def _bigrams(text: str) -> Column:
+    marked = F.concat(F.lit("^"), F.coalesce(alnum_lower(F.col(text)), F.lit("")), F.lit("$"))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(marked) - 1), lambda i: F.substr(marked, i, F.lit(2))))
 
 
-def suggest_mappings(m: Models, max_distance: float = 0.8) -> DataFrame:
+def suggest_mappings(m: Models) -> DataFrame:
     """For each unmapped (type, raw value): the canonical value of the most similar
     mapped raw value of the same type, with the Jaccard similarity of their
-    character bigrams. Values with no candidate within the distance are omitted."""
+    character bigrams; equally similar ones are told apart by edit distance. Every
+    unmapped value has a row; its suggestion is null only if nothing of its type is
+    mapped. Similarity 0 means that the two have no bigram in common."""
     unmapped = unmapped_taxonomy_values(m).groupBy("taxonomy_type", "raw_value").agg(
         F.sum("rows").alias("rows")
-    )
-    mapped = m.stg_taxonomy_lookup.where(F.col("raw_value").isNotNull()).select(
-        F.col("taxonomy_type").alias("m_type"), F.col("raw_value").alias("m_raw"),
-        F.col("canonical_value").alias("m_canonical"), "lookup_source",
-    )
-    a = _bigram_vectors(unmapped, "raw_value", "features")
-    b = _bigram_vectors(mapped, "m_raw", "features")
-    a = a.where(F.size("__grams") > 0)
-    b = b.where(F.size("__grams") > 0)
-    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=8, seed=7).fit(b)
-    pairs = lsh.approxSimilarityJoin(a, b, max_distance, distCol="distance")
-    pairs = pairs.where(F.col("datasetA.taxonomy_type") == F.col("datasetB.m_type"))
-    best = pairs.groupBy(
-        F.col("datasetA.taxonomy_type").alias("taxonomy_type"),
-        F.col("datasetA.raw_value").alias("raw_value"),
-        F.col("datasetA.rows").alias("rows"),
-    ).agg(
-        F.min(
-            F.struct(
-                F.col("distance"),
-                F.when(F.col("datasetB.lookup_source") == "raw", 0).otherwise(1).alias("src"),
-                F.col("datasetB.m_canonical").alias("canonical"),
-                F.col("datasetB.m_raw").alias("matched"),
-            )
-        ).alias("w")
+    ).withColumn("grams", _bigrams("raw_value"))
+    mapped = m.stg_taxonomy_lookup.where(F.col("raw_value").isNotNull() & F.col("canonical_value").isNotNull()).select(
+        "taxonomy_type", F.col("raw_value").alias("matched"), F.col("canonical_value").alias("canonical"),
+        F.when(F.col("lookup_source") == "raw", 0).otherwise(1).alias("src"),
+    ).distinct().withColumn("m_grams", _bigrams("matched"))
+    shared = F.size(F.array_intersect("grams", "m_grams"))
+    distance = 1 - shared / (F.size("grams") + F.size("m_grams") - shared)
+    best = unmapped.join(mapped, "taxonomy_type", "left").groupBy("taxonomy_type", "raw_value", "rows").agg(
+        F.min(F.when(F.col("matched").isNotNull(), F.struct(
+            distance.alias("distance"), F.levenshtein(F.lower("raw_value"), F.lower("matched")).alias("edits"),
+            "src", "canonical", "matched"))).alias("w")
     )
     return best.select(
         "taxonomy_type", "raw_value", F.col("w.canonical").alias("suggested_canonical_value"),
@@ -148,18 +127,21 @@ def suggest_mappings(m: Models, max_distance: float = 0.8) -> DataFrame:
 # -- unit forecasts -----------------------------------------------------------------------
 def unit_series_features(m: Models, lags: int = 4) -> DataFrame:
     """One row per retailer, product and reported week with lagged units and a
-    flag telling whether any campaign for the product ran that week."""
+    flag telling whether any campaign for the product ran that week. Weeks without
+    a sales figure have null units and are passed over by the lags."""
     rows = pos_once(m).where(
         F.col("product_id").isNotNull() & F.col("week_start_date").isNotNull()
-        & F.col("units_sold").isNotNull() & (F.col("is_return_adjustment") == 0)
     )
+    sale = F.col("is_return_adjustment") == 0
     series = rows.groupBy("retailer_id", "product_id", "week_start_date").agg(
-        F.sum("units_sold").alias("units"), F.max("is_confirmed_promo_week").alias("promo")
+        F.sum(F.when(sale, F.col("units_sold"))).alias("units"),
+        F.max(F.when(sale & F.col("units_sold").isNotNull(), F.col("is_confirmed_promo_week"))).alias("promo")
     )
     w = Window.partitionBy("retailer_id", "product_id").orderBy("week_start_date")
     feats = series
     for k in range(1, lags + 1):
-        feats = feats.withColumn(f"lag{k}", F.lag("units", k).over(w))
+        feats = feats.withColumn(f"lag{k}", F.expr(
+            f"lag(units, {k}) IGNORE NULLS OVER (PARTITION BY retailer_id, product_id ORDER BY week_start_date)"))
     feats = feats.withColumn("trailing_mean", F.avg("units").over(w.rowsBetween(-8, -1)))
     woy = F.weekofyear("week_start_date") * F.lit(2 * 3.141592653589793 / 52.0)
     feats = feats.withColumns({"season_sin": F.sin(woy), "season_cos": F.cos(woy)})
@@ -185,11 +167,23 @@ def fit_forecaster(train: DataFrame):
     return Pipeline(stages=[assembler, lr]).fit(train)
 
 
+def fill_short_history(feats: DataFrame) -> DataFrame:
+    """Weeks that lack lags, completed: by the mean of the earlier weeks that there are,
+    else by the product's mean outside flights, else by that of all products."""
+    calm = feats.where(F.col("in_flight") == 0)
+    of_product = calm.groupBy("product_id").agg(F.avg("units").alias("__product_mean"))
+    of_all = calm.agg(F.avg("units").alias("__mean"))
+    filled = feats.join(of_product, "product_id", "left").crossJoin(F.broadcast(of_all)).withColumn(
+        "trailing_mean", F.coalesce("trailing_mean", "__product_mean", "__mean"))
+    lags = {c: F.coalesce(c, "trailing_mean") for c in FORECAST_INPUTS if c.startswith("lag")}
+    return filled.withColumns(lags | {"promo": F.coalesce("promo", F.lit(0))}).select(feats.columns)
+
+
 def forecast_units(m: Models) -> DataFrame:
-    """Forecast units for every lift row's week, trained on out-of-flight weeks."""
-    feats = unit_series_features(m).na.drop(subset=FORECAST_INPUTS)
-    model = fit_forecaster(feats.where(F.col("in_flight") == 0))
-    predicted = model.transform(feats.where(F.col("in_flight") == 1)).select(
+    """Forecast units for every lift row's week, trained on out-of-flight weeks with full history."""
+    feats = unit_series_features(m)
+    model = fit_forecaster(feats.where(F.col("in_flight") == 0).na.drop(subset=["units", *FORECAST_INPUTS]))
+    predicted = model.transform(fill_short_history(feats).where(F.col("in_flight") == 1)).select(
         F.col("retailer_id").alias("__r"), F.col("product_id").alias("__p"),
         F.col("week_start_date").alias("__w"), F.col("prediction").alias("forecast_units"),
     )

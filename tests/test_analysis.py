@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketlift.plans import analysis
+from marketlift.plans import analysis, modeling
 from marketlift.plans.models import Models
 
 
@@ -301,3 +301,23 @@ def test_one_promo_per_week_keeps_each_staged_row_once(spark, odd):
 
     mm = Models.from_location(spark, odd, Settings(one_promo_per_week=True))
     assert mm.fct_pos_weekly.count() == mm.stg_pos_weekly.count()
+
+
+def test_every_unmapped_value_gets_the_most_similar_mapping(m01):
+    grams = lambda text: {f"^{text}$"[i:i + 2] for i in range(len(text) + 1)}
+    plain = lambda text: "".join(c for c in text.lower() if c.isascii() and c.isalnum())
+    mapped = {}
+    for r in m01.stg_taxonomy_lookup.where("raw_value is not null").collect():
+        mapped.setdefault(r["taxonomy_type"], []).append(grams(plain(r["raw_value"])))
+    want = {}
+    for r in analysis.unmapped_taxonomy_values(m01).collect():
+        own = grams(plain(r["raw_value"]))
+        want[r["taxonomy_type"], r["raw_value"]] = max(len(own & g) / len(own | g) for g in mapped[r["taxonomy_type"]])
+    got = {(r["taxonomy_type"], r["raw_value"]): r["similarity"] for r in modeling.suggest_mappings(m01).collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    assert all(abs(got[k] - want[k]) < 1e-4 for k in want)
+
+
+def test_weeks_with_short_history_have_a_forecast(m01):
+    rows = modeling.forecast_units(m01)
+    assert rows.count() > 0 and rows.where("forecast_units is null").isEmpty()
