@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlift.llm import (bpe, line_quality, mixing, quality_rules, simhash, surrogates, toxicity, url_rules, vectors)
+from marketlift.llm import (
+    bpe, collocations, credentials, line_quality, mixing, quality_rules, simhash, surrogates, toxicity, url_rules, vectors)
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SITE_RULES = (
@@ -100,3 +101,13 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     return vectors.nearest(read(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts, digest and places of the secrets in each document."""
+    return credentials.summarize(read(spark, sf_dir, "documents"))
+
+
+def bound_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are bound together most."""
+    return collocations.collocations(read(spark, sf_dir, "documents"))
