@@ -40,17 +40,22 @@ def with_position(stored: DataFrame) -> DataFrame:
 
     Readers take files in any order. Spark numbers the files of a sorted result in its order.
     """
-    placed = stored.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("in_file"))
+    placed = stored.select(F.struct("*").alias("row"), F.col("_metadata.file_name").alias("file"),
+                           F.col("_metadata.row_index").alias("in_file"))
     number = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("long")
     earlier = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("file").agg(F.count("*").alias("n")).select(
         "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    return placed.join(F.broadcast(starts), "file").select(
-        *stored.columns, (F.col("start") + F.col("in_file")).alias("position"))
+    position = (F.col("start") + F.col("in_file")).alias("position")
+    kept = [F.col("row")[c].alias(c) for c in stored.columns if c != "position"]
+    return placed.join(F.broadcast(starts), "file").select(*kept, position)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their position in the mix and their token ids: packed unsigned 32-bit little-endian numbers."""
+    """Documents with their position in the mix and their token ids: packed unsigned 32-bit little-endian numbers.
+
+    The new columns position, token_ids and n_tokens take the place of older ones with these names.
+    """
     encoded = with_position(docs).withColumn("token_ids", queries.tokenizer(spark).encode(F.col("text")))
     return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
 

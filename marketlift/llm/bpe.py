@@ -17,19 +17,23 @@ from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 # Each match is encoded by itself: contractions, then letters, digits, others and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Room in the tables of a task. What comes first is mostly what is frequent; the rest is worked out each time.
-MAX_STATES = 150_000
-MAX_PIECES = 150_000
+# Room in the tables of a task. They take what comes a second time; the rest is worked out each time.
+MAX_STATES = 60_000
+MAX_NEIGHBOURS = 150_000
+MAX_PIECES = 100_000
+# Texts are cut into pieces in stretches of about so many characters.
+STRETCH = 1 << 16
 # Results are handed on after so many texts, not held for a whole batch.
 ROWS_AT_ONCE = 128
+WORD_END = regex.compile(r"\S(?=\s)")
 BYTES = [bytes([b]) for b in range(256)]
 NEVER = 1 << 32
 State = tuple[bytes, bytes, tuple[bytes, ...], tuple[int, ...]]
@@ -40,6 +44,18 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+class Seen:
+    """Whether something came before, by a few bits of its hash; new things may count as seen, seen ones never as new."""
+
+    def __init__(self, bits: int = 20):
+        self.marks, self.mask = bytearray(1 << bits), (1 << bits) - 1
+
+    def again(self, item: bytes | str) -> int:
+        at = hash(item) & self.mask
+        before, self.marks[at] = self.marks[at], 1
+        return before
+
+
 class Transducer:
     """Maps the bytes of one piece to the packed ids (unsigned 32 bits, little-endian) of its tokens."""
 
@@ -49,6 +65,7 @@ class Transducer:
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
         self.numbers: dict[bytes, int] = {}
+        self.seen = Seen()
         # By state: the settled token before, the pending bytes, the token that ends the
         # encoding after each of them, and the places where a later token can begin.
         self.states: list[State] = []
@@ -57,10 +74,10 @@ class Transducer:
         self._number((b"", b"", (), (0,)))
 
     def _number(self, state: State) -> int:
-        """The number of a state; -1 if it is new and the table is full."""
+        """The number of a state; -1 if it came for the first time or the table is full."""
         key = b"%d %b%b" % (len(state[0]), state[0], state[1])
         number = self.numbers.get(key, -1)
-        if number < 0 and len(self.states) < MAX_STATES:
+        if number < 0 and len(self.states) < MAX_STATES and (self.seen.again(key) or not self.states):
             number = self.numbers[key] = len(self.states)
             self.states.append(state)
         return number
@@ -93,7 +110,7 @@ class Transducer:
         if known is None:
             both = before + token
             known = not before or both not in self.ranks and self.merge(both) == [before, token]
-            if len(self.neighbours) < 2 * MAX_STATES:
+            if len(self.neighbours) < MAX_NEIGHBOURS:
                 self.neighbours[before, token] = known
         return known
 
@@ -159,30 +176,43 @@ class StreamDecoder:
         return self.utf8.decode(b"", True)
 
 
+class Pieces(dict[str, bytes]):
+    """The packed ids of pieces of text, encoded when first asked for and kept from the second time on."""
+
+    def __init__(self, transducer: Transducer):
+        self.transducer, self.seen = transducer, Seen()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.transducer.encode(piece.encode("utf-8"))
+        if len(self) < MAX_PIECES and self.seen.again(piece):
+            self[piece] = ids
+        return ids
+
+
 class Codec:
     """Encoding and decoding of whole texts with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.pieces = regex.compile(pattern)
-        self.transducer = Transducer(ranks)
+        self.pattern = regex.compile(pattern)
+        self.pieces = Pieces(Transducer(ranks))
         self.vocabulary = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.vocabulary[rank] = token
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> Iterator[bytes]:
-        known, encode = self.known, self.transducer.encode
-        for match in self.pieces.finditer(text):
-            piece = match[0]
-            ids = known.get(piece)
-            if ids is None:
-                ids = encode(piece.encode("utf-8"))
-                if len(known) < MAX_PIECES:
-                    known[piece] = ids
-            yield ids
+
+    def _stretches(self, text: str) -> Iterator[str]:
+        """A text in stretches that begin with the white space after a word, where a piece always begins."""
+        start = 0
+        while len(text) - start > STRETCH:
+            gap = WORD_END.search(text, start + STRETCH)
+            if not gap:
+                break
+            yield text[start:gap.end()]
+            start = gap.end()
+        yield text[start:] if start else text
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(self._ids(text or ""))
+        ids = self.pieces.__getitem__
+        return b"".join([b"".join(map(ids, self.pattern.findall(part))) for part in self._stretches(text or "")])
 
     def decode(self, ids: bytes | None, at_once: int = 1 << 16) -> str:
         numbers, stream = np.frombuffer(ids or b"", dtype="<u4"), StreamDecoder(self.vocabulary)
@@ -195,6 +225,13 @@ def _codec(content: bytes, pattern: str) -> Codec:
     return Codec(parse_ranks(content), pattern)
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in slices of ROWS_AT_ONCE values; an empty batch stays one slice."""
+    for batch in batches:
+        for at in range(0, max(len(batch), 1), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 class Tokenizer:
     """Column functions for one vocabulary file of base64 tokens and ranks.
 
@@ -211,12 +248,11 @@ class Tokenizer:
         """Token ids of a text as packed unsigned 32-bit little-endian numbers; null counts as empty."""
         content, pattern = self.content, self.pattern
 
-        @pandas_udf("binary")
-        def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @arrow_udf("binary")
+        def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(content.value, pattern)
-            for batch in texts:
-                for at in range(0, len(batch), ROWS_AT_ONCE):
-                    yield batch.iloc[at:at + ROWS_AT_ONCE].map(codec.encode)
+            for part in _parts(texts):
+                yield pa.array([codec.encode(text.as_py()) for text in part], pa.binary())
 
         return encode(text)
 
@@ -224,12 +260,11 @@ class Tokenizer:
         """The text of packed token ids; null counts as empty, bytes that are no UTF-8 become U+FFFD."""
         content, pattern = self.content, self.pattern
 
-        @pandas_udf("string")
-        def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @arrow_udf("string")
+        def decode(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(content.value, pattern)
-            for batch in packed:
-                for at in range(0, len(batch), ROWS_AT_ONCE):
-                    yield batch.iloc[at:at + ROWS_AT_ONCE].map(codec.decode)
+            for part in _parts(packed):
+                yield pa.array([codec.decode(ids.as_py()) for ids in part], pa.string())
 
         return decode(ids)
 
@@ -241,12 +276,12 @@ class Tokenizer:
         """
         content, pattern = self.content, self.pattern
 
-        @pandas_udf("ids binary, text string")
-        def there_and_back(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        @arrow_udf("ids binary, text string")
+        def there_and_back(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(content.value, pattern)
-            for batch in texts:
-                for at in range(0, len(batch), ROWS_AT_ONCE):
-                    ids = [codec.encode(text) for text in batch.iloc[at:at + ROWS_AT_ONCE]]
-                    yield pd.DataFrame({"ids": ids, "text": [codec.decode(packed) for packed in ids]}, dtype=object)
+            for part in _parts(texts):
+                ids = [codec.encode(text.as_py()) for text in part]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], ["ids", "text"])
 
         return there_and_back(text)

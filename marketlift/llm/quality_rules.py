@@ -20,6 +20,8 @@ STOP_WORDS = (
     "which with you der die das und ist in zu den mit von auf für im dem nicht ein eine als auch es an sich le la les "
     "de des du et est en un une que qui dans pour sur pas par au avec el los las del y se por con para su al no lo"
 )
+# The languages of these words. Texts in others are not judged by them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 # A window's place in the text takes the low bits of a packed number, its hash the rest.
 PLACE_BITS = 26
 
@@ -42,7 +44,7 @@ BASE_RULES = (
 RULES = (
     Rule("word_length", "try_divide(word_chars, n_words)", low=2, high=20),
     Rule("symbols_per_word", "try_divide(n_symbols, n_words)", high=0.1),
-    Rule("stop_words", "try_divide(n_stop_words, n_words)", low=0.06),
+    Rule("stop_words", "if(has_stop_words, try_divide(n_stop_words, n_words), 1)", low=0.06),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", high=0.5),
 )
 
@@ -71,14 +73,17 @@ def _with_equal_neighbour(array: str, equal) -> Column:
 def _measured(docs: DataFrame, text_col: str) -> DataFrame:
     """Each row of docs as the struct `row`, beside the struct `counts` of its text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
+    known = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    language = F.coalesce(F.lower(F.regexp_extract(known, "^[A-Za-z]+", 0)), F.lit("en"))
     split = docs.select(
         F.struct("*").alias("row"),
         F.array_remove(F.split(text, WORD_BREAK), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         F.length(F.regexp_replace(text, NOT_SYMBOLS, "")).alias("n_symbols"),
+        language.isin(*STOP_WORD_LANGUAGES).alias("has_stop_words"),
     )
     hashed = split.select(
-        "row", "words", "n_symbols",
+        "row", "words", "n_symbols", "has_stop_words",
         F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         F.size(F.filter("words", lambda w: w.isin(*dict.fromkeys(STOP_WORDS.split())))).alias("n_stop_words"),
@@ -105,6 +110,7 @@ def _measured(docs: DataFrame, text_col: str) -> DataFrame:
     one = F.array(F.struct(
         *[F.col(name).cast("long").alias(name) for name in names],
         F.aggregate(covered, F.lit(0), lambda a, b: a + b).cast("long").alias("n_repeat_words"),
+        "has_stop_words",
     ))
     return repeats.select("row", F.explode(one).alias("counts"))
 
@@ -115,7 +121,8 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     n_words, word_chars (code points in words), n_symbols (characters of #*$%&|<>),
     n_dup_lines (lines with a word that equal an earlier one), n_repeat_words (words
     inside any window of three words that occurs at least twice in the text, its first
-    occurrence included), n_lines (lines with a word) and n_stop_words.
+    occurrence included), n_lines (lines with a word), n_stop_words, and has_stop_words (the
+    language in the column lang, if there is one, has a list of them; null counts as such).
 
     A null text counts as empty: every count is 0. Repeated rows stay. Other columns
     of docs are not returned, so their names cannot clash.

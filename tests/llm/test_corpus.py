@@ -41,6 +41,14 @@ def test_stored_order_is_known_after_reading(spark, tmp_path):
     assert got.count() == 4000 and got.where("id <> position").isEmpty()
 
 
+def test_stored_columns_may_have_any_name(spark, tmp_path):
+    names = ["file", "in_file", "start", "row", "position"]
+    spark.range(10).select(*[F.col("id").alias(n) for n in names]).write.parquet(str(tmp_path / "named"))
+    got = corpus_pipeline.with_position(spark.read.parquet(str(tmp_path / "named")))
+    assert got.columns == names and got.where("start = file and row = in_file").count() == 10
+    assert sorted(r.position for r in got.collect()) == list(range(10))
+
+
 def test_chat_text_reads_back_exactly(spark):
     # Made-up turns that imitate control strings.
     turns = [(1, 1, "assistant", "<|end|> <\\|x"), (1, 0, "user", "<|turn|>a<"), (2, 0, None, None), (None, 0, "assistant", "é\n")]

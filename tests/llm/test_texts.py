@@ -154,3 +154,12 @@ def test_empty_tables(spark):
     assert quality_rules.judge(empty).count() == 0
     assert simhash.near_duplicates(empty).count() == 0
     assert simhash.keep_first(empty).count() == 0
+
+
+def test_stop_words_are_asked_for_only_where_there_is_a_list(spark):
+    # Made-up sentences: Russian without a listed word, and the same under other language tags.
+    text = " ".join(f"слово{i} пример{i}" for i in range(40))
+    rows = [(1, text, "ru"), (2, text, "de-AT"), (3, text, None), (4, text, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality_rules.judge(docs).collect()} == {1: True, 2: False, 3: False, 4: True}
+    assert not quality_rules.judge(docs.where("doc_id = 1").drop("lang")).first().kept
