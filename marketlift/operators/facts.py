@@ -3,6 +3,7 @@ exposure and baselines, and the effectiveness report."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from marketlift.operators.intervals import interval_join
 from marketlift.operators.metrics import classify_lift_confidence, compute_lift, expected_from_baseline
 
 
+Span = tuple[dt.date | None, dt.date | None]
+
+
 def collect_keys(*frames_and_columns: tuple[DataFrame, str], output: str = "raw_key") -> DataFrame:
     """Distinct union of key columns from several tables (NULL counts as one key)."""
     parts = [df.select(F.col(c).alias(output)) for df, c in frames_and_columns]
@@ -35,7 +39,7 @@ def attach_campaign(df: DataFrame, campaigns: DataFrame, columns: Sequence[str])
     return df.join(camp, df["campaign_id"] == camp["__cid"], "left").drop("__cid")
 
 
-def attach_promotions(pos: DataFrame, promos: DataFrame, one_per_week: bool = False) -> DataFrame:
+def attach_promotions(pos: DataFrame, promos: DataFrame, one_per_week: bool = False, between: Span = (None, None)) -> DataFrame:
     """Calendar promotions of the same retailer and raw key whose dates contain the
     week start (orphan-retailer promotions ignored). Each match repeats the row;
     is_confirmed_promo_week is 1 when the row's flag is 1 or a promotion matched.
@@ -43,6 +47,7 @@ def attach_promotions(pos: DataFrame, promos: DataFrame, one_per_week: bool = Fa
     With ``one_per_week`` a row gets at most one promotion: the one with the latest
     start, then the lowest promo id. The choice depends only on (retailer, raw key,
     week), so it is made once per distinct week key and joined back on equality.
+    ``between`` is the first and last week of ``pos``, where known.
     """
     p = promos.where(F.col("dq_orphaned_retailer_id") == 0).select(
         "promo_id", "retailer_id", "product_key", "promo_start_date", "promo_end_date", "promo_type",
@@ -56,7 +61,7 @@ def attach_promotions(pos: DataFrame, promos: DataFrame, one_per_week: bool = Fa
         ).distinct()
         hits = interval_join(
             weeks, p, ["retailer_id", "product_key_raw"], ["retailer_id", "product_key"],
-            "week_start_date", "promo_start_date", "promo_end_date", "inner",
+            "week_start_date", "promo_start_date", "promo_end_date", "inner", between=between,
         )
         carried = ["promo_start_date", "promo_end_date", "promo_type", "expected_discount_pct",
                    "funding_source", "__promo_hit"]
@@ -67,7 +72,7 @@ def attach_promotions(pos: DataFrame, promos: DataFrame, one_per_week: bool = Fa
     else:
         df = interval_join(
             pos, p.drop("promo_id"), ["retailer_id", "product_key_raw"], ["retailer_id", "product_key"],
-            "week_start_date", "promo_start_date", "promo_end_date", "left",
+            "week_start_date", "promo_start_date", "promo_end_date", "left", between=between,
         )
     df = df.withColumn(
         "is_confirmed_promo_week", flag((F.col("is_promo_week") == 1) | (F.col("__promo_hit") == 1))
@@ -93,11 +98,12 @@ def select_baseline(baselines: DataFrame, preferred_method: str) -> DataFrame:
 
 
 def campaign_exposure(campaigns: DataFrame, pos: DataFrame, salt_buckets: int = 1,
-                      carried: Sequence[str] = ()) -> DataFrame:
+                      carried: Sequence[str] = (), between: Span = (None, None)) -> DataFrame:
     """Resolvable campaigns paired with non-return point-of-sale rows of the same
     product whose week lies in the flight (all retailers; every overlapping
     campaign gets the whole week). ``salt_buckets`` spreads a hot product-week
-    over several tasks by retailer; ``carried`` names further columns to keep of ``pos``."""
+    over several tasks by retailer; ``carried`` names further columns to keep of ``pos``, and
+    ``between`` its first and last week, where known."""
     camps = campaigns.where(F.col("product_key_is_resolvable") == 1).select(
         "campaign_id", F.col("product_id").alias("__cpid"),
         F.col("start_date").alias("campaign_start_date"), F.col("end_date").alias("campaign_end_date"),
@@ -112,7 +118,7 @@ def campaign_exposure(campaigns: DataFrame, pos: DataFrame, salt_buckets: int =
     return interval_join(
         rows, camps, ["product_id"], ["__cpid"], "week_start_date",
         "campaign_start_date", "campaign_end_date", "inner",
-        salt_buckets=salt_buckets, salt_columns=["retailer_id", "week_start_date"],
+        salt_buckets=salt_buckets, salt_columns=["retailer_id", "week_start_date"], between=between,
     )
 
 

@@ -8,6 +8,7 @@ with (rows x ranges) for keys that have many ranges.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ def interval_join(
     how: str = "left",
     salt_buckets: int = 1,
     salt_columns: Sequence[str] = (),
+    between: tuple[dt.date | None, dt.date | None] = (None, None),
 ) -> DataFrame:
     """Rows of ``points`` paired with every range whose keys match exactly and
     whose inclusive [start, end] contains the point date. NULL dates match nothing.
@@ -36,14 +38,20 @@ def interval_join(
     of ``salt_columns`` (deterministic, so a recomputed task places rows the same
     way) and every range is repeated once per salt. A (key, week) holding a large
     share of the points is then joined by several tasks instead of one.
+
+    ``between`` holds the first and last date of the points, where known. Ranges are
+    expanded only within it, so an open end such as 9999-12-31 costs no more than the
+    last point's date.
     """
     bucket_p = "__bucket_p"
     bucket_r = "__bucket_r"
     rk = [f"__rk{i}" for i in range(len(range_keys))]
-    r = ranges.select(
+    first, last = (F.lit(day).cast("date") for day in between)
+    missing = F.col(range_start).isNull() | F.col(range_end).isNull()
+    r = ranges.where(~missing).select(
         *[F.col(k).alias(a) for k, a in zip(range_keys, rk)],
         *[c for c in ranges.columns if c not in range_keys],
-        F.explode(week_buckets(F.col(range_start), F.col(range_end))).alias(bucket_r),
+        F.explode(week_buckets(F.greatest(range_start, first), F.least(range_end, last))).alias(bucket_r),
     )
     p = points.withColumn(bucket_p, iso_week_start(F.col(point_date)))
     cond = p[bucket_p] == r[bucket_r]

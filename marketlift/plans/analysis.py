@@ -342,7 +342,7 @@ def promo_overlap_report(m: Models) -> DataFrame:
     )
     matched = interval_join(
         pos, promos, ["retailer_id", "product_key"], ["__r", "__k"], "week_start_date",
-        "promo_start_date", "promo_end_date", "inner",
+        "promo_start_date", "promo_end_date", "inner", between=m.sales_span,
     )
     return (
         matched.groupBy("pos_id", "retailer_id", "product_key", "week_start_date")
@@ -740,7 +740,7 @@ def compute_baselines(m: Models, method: str = "prior_8_weeks") -> DataFrame:
     # Each target meets only the history weeks inside its own window.
     joined = interval_join(
         history, targets, ["__hr", "__hp"], ["retailer_id", "product_id"], "__w", "__lo", "__hi",
-        "inner",
+        "inner", between=m.sales_span,
     ).withColumnsRenamed({"__hr": "retailer_id", "__hp": "product_id", "__w": "__wk"})
     return joined.groupBy("campaign_id", "retailer_id", "product_id").agg(
         F.countDistinct("__wk").alias("weeks_used"),

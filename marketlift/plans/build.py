@@ -105,6 +105,10 @@ class RawSource:
             return self.overrides[table]
         return table_path(self.location, table, self.fmt)
 
+    def signature(self, fs, table: str) -> str:
+        """What tells the rows of a table from those of another time."""
+        return fs.file_signature(self.path(table))
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         if table in self.overrides:
             from marketlift.sources.schemas import raw_schema
@@ -117,7 +121,7 @@ class RawSource:
 
 
 def table_signatures(store: TableStore, source: RawSource, settings: Settings) -> dict[str, str]:
-    raw_sig = {t: store.fs.file_signature(source.path(t)) for t in RAW_TABLES}
+    raw_sig = {t: source.signature(store.fs, t) for t in RAW_TABLES}
     sigs: dict[str, str] = {}
     for table in MODEL_TABLES:
         raws, models = TABLE_INPUTS[table]

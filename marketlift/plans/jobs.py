@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlift.config import Settings
-from marketlift.plans import analysis, reports
+from marketlift.plans import analysis, causal, mix, reports
 from marketlift.plans.build import Warehouse
 from marketlift.plans.models import REUSED_TABLES, REUSED_WITH_STAGED_POS, Models
 from marketlift.sources import raw as raw_sources
@@ -196,6 +196,10 @@ rpt_marketing_effectiveness_iso = _analysis(reports.rpt_marketing_effectiveness_
 lift_by_baseline_method = _analysis(reports.lift_by_baseline_method)
 lift_merged_retailers = _analysis(reports.lift_merged_retailers)
 profile_raw_tables = _analysis(reports.profile_raw_tables)
+lift_against_control_products = _analysis(causal.lift_against_control_products)
+split_lift_among_campaigns = _analysis(causal.split_lift_among_campaigns)
+sales_units_divergence = _analysis(causal.sales_units_divergence)
+marketing_mix_model = _analysis(mix.marketing_mix_model)
 
 
 def validate_raw_tables(spark: SparkSession, location: str) -> DataFrame:

@@ -152,7 +152,7 @@ def unit_series_features(m: Models, lags: int = 4) -> DataFrame:
 
     exposed = interval_join(
         feats.select("retailer_id", "product_id", "week_start_date"), flights,
-        ["product_id"], ["__fp"], "week_start_date", "__fs", "__fe", "inner",
+        ["product_id"], ["__fp"], "week_start_date", "__fs", "__fe", "inner", between=m.sales_span,
     ).select("retailer_id", "product_id", "week_start_date").distinct().withColumn("in_flight", F.lit(1))
     feats = feats.join(exposed, ["retailer_id", "product_id", "week_start_date"], "left")
     return feats.withColumn("in_flight", F.coalesce("in_flight", F.lit(0)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlift.config import Settings
 from marketlift.functions.calendar import week_label
-from marketlift.functions.parse import exact_sum
+from marketlift.functions.parse import exact_sum, parse_date
 from marketlift.operators import facts
 from marketlift.operators.funnel import event_rules, map_funnel_events
 from marketlift.operators.keys import attach_resolution, resolve_product_keys
@@ -391,6 +391,12 @@ class Models:
     def fct_funnel_performance(self) -> DataFrame:
         return facts.attach_campaign(self.int_funnel_event_mapping, self.dim_campaign, ["product_id"])
 
+    @cached_property
+    def sales_span(self) -> facts.Span:
+        """First and last week with sales, read from the one column that holds it."""
+        week = parse_date("week_start_date")
+        return tuple(self.raw["retail_pos_weekly_raw"].agg(F.min(week), F.max(week)).first())
+
     @model_table
     def fct_pos_weekly(self) -> DataFrame:
         return self._kept("fct_pos_weekly", self.pos_fact(self.stg_pos_weekly))
@@ -400,7 +406,7 @@ class Models:
         pos = staged_pos.drop("on_hand_status_raw").withColumnRenamed("product_key", "product_key_raw")
         pos = attach_resolution(pos, self.int_product_key_resolution, "product_key_raw")
         return facts.attach_promotions(
-            pos, self.stg_promo_calendar, self.settings.one_promo_per_week
+            pos, self.stg_promo_calendar, self.settings.one_promo_per_week, self.sales_span
         ).select(*FCT_POS_COLUMNS)
 
     @model_table
@@ -424,7 +430,7 @@ class Models:
         """Lift rows for the given point-of-sale fact rows (all campaigns and baselines),
         with more columns of the fact if asked for."""
         exposure = facts.campaign_exposure(
-            self.dim_campaign, pos_fact, self.settings.exposure_salt_buckets, carried
+            self.dim_campaign, pos_fact, self.settings.exposure_salt_buckets, carried, self.sales_span
         )
         return facts.attach_baseline(exposure, self.selected_baseline).select(*LIFT_COLUMNS, *carried)
 

@@ -50,25 +50,16 @@ _SPEND_SUMS = ["weekly_spend", "weekly_impressions", "weekly_clicks", "weekly_co
                "weekly_revenue_attributed"]
 
 
-def campaign_multiplicity(models: Models) -> DataFrame:
-    """Rows per campaign in the campaign dimension (a key resolving to several
-    products repeats the campaign); the performance fact repeats a row that often."""
-    return models.dim_campaign.groupBy(F.col("campaign_id").alias("__cid")).agg(
-        F.count(F.lit(1)).alias("__copies")
-    )
-
-
 def stream_weekly_spend(spark: SparkSession, models: Models, landing: str, checkpoint: str,
                         files_per_batch: int = 1) -> DataFrame:
     """Weekly campaign spend kept current from a stream of performance loads.
 
     Per micro-batch: the first-loaded row of each id in the batch, minus ids
-    counted earlier (their ids are kept in an append-only log), is cleaned,
-    weighted by the campaign's copies in the dimension and aggregated; the weekly
+    counted earlier (their ids are kept in an append-only log), is cleaned
+    and aggregated; the weekly
     totals are merged into the stored result and the changed weeks are published.
     """
     state = BatchState(spark, f"{checkpoint}/state")
-    copies = campaign_multiplicity(models)
     std = models.settings.standard_attribution_window
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -83,14 +74,12 @@ def stream_weekly_spend(spark: SparkSession, models: Models, landing: str, check
         new_ids = first.select("performance_id")
         rows = staging.clean_performance(first.withColumn("dq_duplicate_record", F.lit(0)), models.canon)
         rows = rows.where((F.col("attribution_window") == std) & (F.col("dq_null_spend") == 0))
-        rows = rows.join(copies, rows["campaign_id"] == copies["__cid"], "left")
-        w = F.coalesce(F.col("__copies"), F.lit(1))
         delta = rows.groupBy("campaign_id", prior_monday(F.col("activity_date")).alias("week_start_date")).agg(
-            F.sum(F.col("spend").cast("decimal(28,6)") * w).alias("weekly_spend"),
-            F.sum(F.col("impressions") * w).alias("weekly_impressions"),
-            F.sum(F.col("clicks") * w).alias("weekly_clicks"),
-            F.sum(F.col("conversions") * w).alias("weekly_conversions"),
-            F.sum(F.col("revenue_attributed").cast("decimal(28,6)") * w).alias("weekly_revenue_attributed"),
+            F.sum(F.col("spend").cast("decimal(28,6)")).alias("weekly_spend"),
+            F.sum("impressions").alias("weekly_impressions"),
+            F.sum("clicks").alias("weekly_clicks"),
+            F.sum("conversions").alias("weekly_conversions"),
+            F.sum(F.col("revenue_attributed").cast("decimal(28,6)")).alias("weekly_revenue_attributed"),
         )
         old = state.read("totals", prev) if prev is not None else None
         totals = _add_totals(old, delta, ["campaign_id", "week_start_date"], _SPEND_SUMS)
@@ -139,7 +128,7 @@ def stream_weekly_funnel(spark: SparkSession, models: Models, landing: str, chec
     """Weekly funnel totals kept current with Spark's streaming aggregation.
 
     Events are cleaned and mapped row by row (stream-static joins with the
-    taxonomy, the rule table and the campaign dimension); Spark's state store
+    taxonomy and the rule table); Spark's state store
     keeps the running totals per campaign week, and each micro-batch's updated
     weeks replace their previous values in the stored result.
     """
@@ -147,9 +136,7 @@ def stream_weekly_funnel(spark: SparkSession, models: Models, landing: str, chec
     events = _file_stream(spark, "platform_funnel_events_raw", landing, files_per_batch)
     staged = staging.stage_funnel_events(events, models.canon)
     mapped = map_funnel_events(staged, event_rules(spark))
-    camp = models.dim_campaign.select(F.col("campaign_id").alias("__cid"), "product_id")
-    fact = mapped.join(camp, mapped["campaign_id"] == camp["__cid"], "left")
-    rows = fact.where(F.col("dq_null_event_count") == 0).withColumn(
+    rows = mapped.where(F.col("dq_null_event_count") == 0).withColumn(
         "week_start_date", prior_monday(F.col("event_date"))
     )
     stage, etype = F.col("canonical_stage"), F.col("canonical_event_type")
