@@ -180,7 +180,7 @@ def franchise_marketing_return(m: Models) -> DataFrame:
 
     Spend and attributed revenue come from standard-window performance rows with a
     spend and follow the campaign's advertised product. Clean sales lift follows the
-    product of each clean lift row. Each side is aggregated per product first (a hot
+    product sold, and a sale under several campaigns adds its lift once. Each side is aggregated per product first (a hot
     product is reduced map-side), labelled with its franchise and category, and
     summed to the product line before the two sides are joined, so no total is
     repeated. A product missing from the product table, or a line without a
@@ -206,16 +206,16 @@ def franchise_marketing_return(m: Models) -> DataFrame:
         perf, F.count_distinct("campaign_id").alias("campaigns_with_spend"),
         exact_sum("spend").alias("spend"), exact_sum("attributed_revenue").alias("attributed_revenue"),
     )
-    lift = m.fct_marketing_lift.where(
-        (F.col("lift_confidence") == "clean") & F.col("absolute_sales_lift").isNotNull()
-    ).groupBy("product_id", "campaign_id").agg(
-        exact_sum("absolute_sales_lift").alias("clean_sales_lift"),
-        F.count(F.lit(1)).alias("clean_rows"),
-    )
-    lifted = by_line(
-        lift, F.count_distinct("campaign_id").alias("campaigns_with_clean_lift"),
-        F.sum("clean_rows").alias("clean_rows"), exact_sum("clean_sales_lift").alias("clean_sales_lift"),
-    )
+    clean = m.lift_rows(m.fct_pos_weekly, ["pos_id"]).where(
+        (F.col("lift_confidence") == "clean") & F.col("absolute_sales_lift").isNotNull())
+    campaigns = by_line(clean.select("product_id", "campaign_id").distinct(),
+                        F.count_distinct("campaign_id").alias("campaigns_with_clean_lift"))
+    # All campaigns of a sale find the same lift.
+    sales = clean.groupBy("pos_id", "product_id").agg(F.max("absolute_sales_lift").alias("lift")).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("clean_rows"), exact_sum("lift").alias("clean_sales_lift"))
+    lifted = null_safe_join(
+        by_line(sales, F.sum("clean_rows").alias("clean_rows"), exact_sum("clean_sales_lift").alias("clean_sales_lift")),
+        campaigns, ["franchise", "category"], "inner")
     both = null_safe_join(spend, lifted, ["franchise", "category"], "full_outer")
     return both.select(
         "franchise", "category",

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlift.functions.text import alnum_lower
+from marketlift.operators.intervals import interval_join
 from marketlift.plans.analysis import pos_once, unmapped_taxonomy_values
 from marketlift.plans.models import Models
 
@@ -126,9 +127,12 @@ def suggest_mappings(m: Models) -> DataFrame:
 
 # -- unit forecasts -----------------------------------------------------------------------
 def unit_series_features(m: Models, lags: int = 4) -> DataFrame:
-    """One row per retailer, product and reported week with lagged units and a
-    flag telling whether any campaign for the product ran that week. Weeks without
-    a sales figure have null units and are passed over by the lags."""
+    """One row per retailer, product and reported week with units of earlier weeks and a
+    flag telling whether any campaign for the product ran that week.
+
+    Only weeks with a sales figure and without a campaign count as earlier ones, so what a
+    campaign sells never enters the forecast of its own or a later flight.
+    """
     rows = pos_once(m).where(
         F.col("product_id").isNotNull() & F.col("week_start_date").isNotNull()
     )
@@ -137,25 +141,24 @@ def unit_series_features(m: Models, lags: int = 4) -> DataFrame:
         F.sum(F.when(sale, F.col("units_sold"))).alias("units"),
         F.max(F.when(sale & F.col("units_sold").isNotNull(), F.col("is_confirmed_promo_week"))).alias("promo")
     )
-    w = Window.partitionBy("retailer_id", "product_id").orderBy("week_start_date")
-    feats = series
-    for k in range(1, lags + 1):
-        feats = feats.withColumn(f"lag{k}", F.expr(
-            f"lag(units, {k}) IGNORE NULLS OVER (PARTITION BY retailer_id, product_id ORDER BY week_start_date)"))
-    feats = feats.withColumn("trailing_mean", F.avg("units").over(w.rowsBetween(-8, -1)))
-    woy = F.weekofyear("week_start_date") * F.lit(2 * 3.141592653589793 / 52.0)
-    feats = feats.withColumns({"season_sin": F.sin(woy), "season_cos": F.cos(woy)})
     flights = m.dim_campaign.where(F.col("product_key_is_resolvable") == 1).select(
         F.col("product_id").alias("__fp"), F.col("start_date").alias("__fs"), F.col("end_date").alias("__fe")
     )
-    from marketlift.operators.intervals import interval_join
-
     exposed = interval_join(
-        feats.select("retailer_id", "product_id", "week_start_date"), flights,
+        series.select("product_id", "week_start_date").distinct(), flights,
         ["product_id"], ["__fp"], "week_start_date", "__fs", "__fe", "inner", between=m.sales_span,
-    ).select("retailer_id", "product_id", "week_start_date").distinct().withColumn("in_flight", F.lit(1))
-    feats = feats.join(exposed, ["retailer_id", "product_id", "week_start_date"], "left")
-    return feats.withColumn("in_flight", F.coalesce("in_flight", F.lit(0)))
+    ).select("product_id", "week_start_date").distinct().withColumn("in_flight", F.lit(1))
+    feats = series.join(exposed, ["product_id", "week_start_date"], "left").withColumn(
+        "in_flight", F.coalesce("in_flight", F.lit(0))).withColumn("calm_units", F.when(F.col("in_flight") == 0, F.col("units")))
+    earlier = [F.expr(f"lag(calm_units, {k}) IGNORE NULLS OVER (PARTITION BY retailer_id, product_id ORDER BY week_start_date)")
+               for k in range(1, 9)]
+    feats = feats.withColumn("earlier", F.filter(F.array(*earlier), lambda u: u.isNotNull()))
+    total = F.aggregate("earlier", F.lit(0.0), lambda a, u: a + u)
+    woy = F.weekofyear("week_start_date") * F.lit(2 * 3.141592653589793 / 52.0)
+    return feats.withColumns(
+        {f"lag{k}": F.get("earlier", F.lit(k - 1)) for k in range(1, lags + 1)}
+        | {"trailing_mean": F.try_divide(total, F.size("earlier")), "season_sin": F.sin(woy), "season_cos": F.cos(woy)}
+    ).drop("earlier", "calm_units")
 
 
 FORECAST_INPUTS = ["lag1", "lag2", "lag3", "lag4", "trailing_mean", "season_sin", "season_cos", "promo"]

@@ -227,9 +227,9 @@ def _franchise_return_by_hand(mm):
             if r["product_id"] is not None}
     perf = mm.fct_marketing_performance.where(
         (F.col("is_standard_attribution_window") == 1) & (F.col("dq_null_spend") == 0)).collect()
-    lift = mm.fct_marketing_lift.where(
+    lift = mm.lift_rows(mm.fct_pos_weekly, ["pos_id"]).where(
         (F.col("lift_confidence") == "clean") & F.col("absolute_sales_lift").isNotNull()).collect()
-    out = {}
+    out, counted = {}, set()
 
     def entry(pid):
         key = line.get(pid, (None, None))
@@ -250,8 +250,10 @@ def _franchise_return_by_hand(mm):
         e = entry(r["product_id"])
         if r["campaign_id"] is not None:
             e["lift_c"].add(r["campaign_id"])
-        add(e, "lift", r["absolute_sales_lift"])
-        e["rows"] += 1
+        if (r["pos_id"], r["product_id"]) not in counted:
+            counted.add((r["pos_id"], r["product_id"]))
+            add(e, "lift", r["absolute_sales_lift"])
+            e["rows"] += 1
     return out
 
 

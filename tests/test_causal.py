@@ -10,7 +10,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from marketlift.plans import causal, mix
+from marketlift.plans import causal, mix, modeling
 
 MONDAY = dt.date(2024, 1, 1)
 FLAGS = ("is_return_adjustment", "is_confirmed_promo_week", "is_oos", "dq_orphaned_product_key", "dq_orphaned_retailer_id")
@@ -140,3 +140,26 @@ def test_mix_model_recovers_known_effects(spark):
     assert model.carry_over == left and model.explained > 0.95 and by_product.count() == 30
     assert model.effects == pytest.approx(effects, abs=0.03) and min(model.effects.values()) >= 0
     assert model.controls["promo_share"] == pytest.approx(80, abs=2)
+
+
+def test_sales_inside_a_flight_leave_its_forecast_unchanged(spark):
+    rng = random.Random(9)
+    flight = range(30, 36)
+    usual = {(r, w): float(rng.randint(20, 40)) for r in ("R1", "R2") for w in range(45)}
+
+    def forecast(factor: float) -> dict:
+        rows = [(f"{r}-{w}", r, "P", week(w), units * (factor if w in flight else 1), 0, int(w % 9 == 0)) for (r, w), units in usual.items()]
+        m = SimpleNamespace(
+            sales_span=(week(0), week(44)),
+            fct_pos_weekly=spark.createDataFrame(rows, "pos_id string, retailer_id string, product_id string, week_start_date date, "
+                                                 "units_sold double, is_return_adjustment int, is_confirmed_promo_week int"),
+            dim_campaign=spark.createDataFrame([("P", week(30), week(35), 1)], "product_id string, start_date date, end_date date, "
+                                               "product_key_is_resolvable int"),
+            fct_marketing_lift=spark.createDataFrame(
+                [("C", r[1], "P", r[3], r[4], 30.0) for r in rows if r[3] >= week(30) and r[3] <= week(35)],
+                "campaign_id string, retailer_id string, product_id string, week_start_date date, actual_units double, expected_units double"))
+        return {(r.retailer_id, r.week_start_date): r.forecast_units for r in modeling.forecast_units(m).collect()}
+
+    calm = forecast(1.0)
+    assert len(calm) == 12 and all(15 < units < 45 for units in calm.values())
+    assert forecast(10.0) == pytest.approx(calm)
