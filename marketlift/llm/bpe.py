@@ -26,9 +26,9 @@ from pyspark.sql.functions import arrow_udf
 # Each match is encoded by itself: contractions, then letters, digits, others and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Room in the tables of a task. They take what comes a second time; the rest is worked out each time.
-MAX_STATES = 60_000
-MAX_NEIGHBOURS = 150_000
-MAX_PIECES = 100_000
+MAX_STATES = 100_000
+MAX_NEIGHBOURS = 250_000
+MAX_PIECES = 150_000
 # Texts are cut into pieces in stretches of about so many characters.
 STRETCH = 1 << 16
 # Results are handed on after so many texts, not held for a whole batch.
