@@ -8,7 +8,7 @@ no part. A miss gives no canonical value; a lookup never adds or drops rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlift.functions.parse import parse_date, parse_double
@@ -63,14 +63,19 @@ def merge_taxonomy(primary: DataFrame, seed: DataFrame) -> DataFrame:
     return primary.select(*LOOKUP_COLUMNS).unionByName(seed_rows)
 
 
+def source_rank() -> Column:
+    """Place of a lookup row's source in the order of preference."""
+    return F.coalesce(
+        *[F.when(F.col("lookup_source") == s, F.lit(r)) for s, r in SOURCE_RANK.items()],
+        F.lit(len(SOURCE_RANK)),
+    )
+
+
 def canonical_map(lookup: DataFrame, sources: tuple[str, ...] | None = None) -> DataFrame:
     """One row per (taxonomy_type, raw_value) with the winning canonical value."""
     if sources is not None:
         lookup = lookup.where(F.col("lookup_source").isin(list(sources)))
-    rank = F.coalesce(
-        *[F.when(F.col("lookup_source") == s, F.lit(r)) for s, r in SOURCE_RANK.items()],
-        F.lit(len(SOURCE_RANK)),
-    )
+    rank = source_rank()
     return (
         lookup.where(F.col("raw_value").isNotNull() & F.col("taxonomy_type").isNotNull())
         .groupBy("taxonomy_type", "raw_value")
@@ -79,6 +84,23 @@ def canonical_map(lookup: DataFrame, sources: tuple[str, ...] | None = None) ->
     )
 
 
+def values_on_date(values: DataFrame, lookup: DataFrame, output: str = "dated_value") -> DataFrame:
+    """Rows of (taxonomy_type, raw_value, on_date, ...) with the canonical value that was valid on the date.
+
+    An entry is valid from its effective start to its effective end, both included; a missing bound is open. Of several
+    entries, primary rows win over seed rows, then the latest start, then the lowest canonical value. Values without
+    a valid entry get NULL. ``values`` has one row per type, raw value and date.
+    """
+    keys = ["taxonomy_type", "raw_value", "on_date"]
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+    valid = (start.isNull() | (start <= F.col("on_date"))) & (end.isNull() | (F.col("on_date") <= end))
+    order = F.struct(source_rank().alias("source"), start.isNull().alias("undated"), (-F.unix_date(start)).alias("age"), "canonical_value")
+    entries = lookup.select("taxonomy_type", "raw_value", "canonical_value", "effective_start_date", "effective_end_date", "lookup_source")
+    best = values.select(*keys).join(entries, ["taxonomy_type", "raw_value"]).where(valid).groupBy(*keys).agg(
+        F.min(order)["canonical_value"].alias(output))
+    return values.join(best, keys, "left")
+
+
 class Canon:
     """Applies canonical lookups to columns of a DataFrame with broadcast joins."""
 

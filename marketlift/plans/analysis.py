@@ -7,15 +7,18 @@ DataFrame; the jobs module binds them to a raw-table location.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 from marketlift.functions.calendar import whole_days_since_midnight
-from marketlift.functions.parse import exact_sum, flag, ratio, round_half_up
+from marketlift.functions.parse import exact_sum, flag, parse_date, ratio, round_half_up
 from marketlift.functions.text import alnum_lower, deletion_neighbourhood, squash_spaces_lower
 from marketlift.operators.common import null_safe_join
 from marketlift.operators.intervals import interval_join
+from marketlift.operators.taxonomy import canonical_map, values_on_date
 from marketlift.plans.models import Models, every_dq_counter
 
 
@@ -588,6 +591,36 @@ def unmapped_taxonomy_values(m: Models) -> DataFrame:
     )
 
 
+# Date that a row's vocabulary values are looked up by, per source table.
+VOCABULARY_DATES = {
+    "marketing_campaigns_raw": "start_date", "marketing_performance_raw": "activity_date",
+    "platform_funnel_events_raw": "event_date", "retail_pos_weekly_raw": "week_start_date",
+}
+
+
+def taxonomy_by_effective_date(m: Models) -> DataFrame:
+    """Raw values whose taxonomy entry valid on the row's date differs from the undated lookup in use.
+
+    Each table is read once and counted by value and date, so the lookup joins only see distinct ones. Rows without a
+    valid date are left out. Columns: source_table, taxonomy_type, raw_value, undated_value, dated_value, rows,
+    first_date, last_date.
+    """
+    parts = []
+    for table, day in VOCABULARY_DATES.items():
+        types = {column: kind for source, column, kind, _ in VOCABULARY_COLUMNS if source == table}
+        dated = m.raw[table].select(parse_date(day).alias("on_date"), *[F.col(c).alias(kind) for c, kind in types.items()])
+        parts.append(dated.where("on_date is not null").unpivot("on_date", list(types.values()), "taxonomy_type", "raw_value")
+                     .where("raw_value is not null").groupBy("taxonomy_type", "raw_value", "on_date")
+                     .agg(F.count(F.lit(1)).alias("rows")).withColumn("source_table", F.lit(table)))
+    counts = reduce(DataFrame.unionByName, parts)
+    keys = ["taxonomy_type", "raw_value"]
+    dated = values_on_date(counts.select(*keys, "on_date").distinct(), m.stg_taxonomy_lookup)
+    undated = canonical_map(m.stg_taxonomy_lookup).withColumnRenamed("canonical_value", "undated_value")
+    changed = dated.join(undated, keys, "left").where(~F.col("undated_value").eqNullSafe(F.col("dated_value")))
+    return counts.join(changed, [*keys, "on_date"]).groupBy("source_table", *keys, "undated_value", "dated_value").agg(
+        F.sum("rows").alias("rows"), F.min("on_date").alias("first_date"), F.max("on_date").alias("last_date"))
+
+
 def taxonomy_match_candidates(m: Models, max_distance: int = 2) -> DataFrame:
     """Canonical values within a small edit distance of each unmapped raw value.
 

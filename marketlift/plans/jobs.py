@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlift.config import Settings
-from marketlift.plans import analysis, causal, mix, reports
+from marketlift.plans import analysis, audit, causal, loads, mix, reports
 from marketlift.plans.build import Warehouse
 from marketlift.plans.models import REUSED_TABLES, REUSED_WITH_STAGED_POS, Models
 from marketlift.sources import raw as raw_sources
@@ -199,6 +199,12 @@ profile_raw_tables = _analysis(reports.profile_raw_tables)
 lift_against_control_products = _analysis(causal.lift_against_control_products)
 split_lift_among_campaigns = _analysis(causal.split_lift_among_campaigns)
 sales_units_divergence = _analysis(causal.sales_units_divergence)
+lift_after_flight = _analysis(causal.lift_after_flight)
+headline_lift_intervals = _analysis(causal.headline_lift_intervals)
+taxonomy_by_effective_date = _analysis(analysis.taxonomy_by_effective_date)
+report_load_drift = _analysis(loads.report_load_drift)
+reconcile_raw_to_report = _analysis(audit.reconcile_raw_to_report)
+preview_approved_mappings = _analysis(audit.preview_approved_mappings)
 marketing_mix_model = _analysis(mix.marketing_mix_model)
 
 

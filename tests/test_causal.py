@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
 from collections import defaultdict
 from statistics import mean, median
@@ -163,3 +164,75 @@ def test_sales_inside_a_flight_leave_its_forecast_unchanged(spark):
     calm = forecast(1.0)
     assert len(calm) == 12 and all(15 < units < 45 for units in calm.values())
     assert forecast(10.0) == pytest.approx(calm)
+
+
+def test_lift_ranges_match_all_possible_draws(spark):
+    """Three retailers have 27 equally likely draws, so the share of draws around each end is known."""
+    stores = {"few": {"R1": (12.0, 10.0), "R2": (30.0, 20.0), "R3": (9.0, 10.0)}, "one": {"R1": (5.0, 4.0)}, "nothing": {"R1": (1.0, 0.0), "R2": (2.0, 0.0)}}
+    # Sales are the same values with a gap, so that they count fewer retailers.
+    rows = [(c, r, a / 2, e / 2, a if r != "R3" else None, e, label) for c, own in stores.items() for r, (a, e) in own.items()
+            for label in ("clean", "clean", "confounded")]
+    m = SimpleNamespace(fct_marketing_lift=spark.createDataFrame(
+        rows, "campaign_id string, retailer_id string, actual_units double, expected_units double, actual_sales double, "
+              "expected_sales double, lift_confidence string"))
+    found = causal.headline_lift_intervals(m).collect()
+    got = {(r.campaign_id, r.measure): r for r in found}
+    assert len(found) == 6 and [got["few", x].retailers for x in ("units", "sales")] == [3, 2]
+    assert tuple(got["one", "units"])[2:] == (1, 0.25, None, None) and tuple(got["nothing", "units"])[2:] == (2, None, None, None)
+    assert got["few", "units"].pct_lift == pytest.approx(51 / 40 - 1)
+    draws = [sum(a for a, _ in picks) / sum(e for _, e in picks) - 1 for picks in itertools.product(stores["few"].values(), repeat=3)]
+    for q, point in ((0.05, got["few", "units"].low_pct_lift), (0.95, got["few", "units"].high_pct_lift)):
+        below, upto = (sum(d < point + gap for d in draws) / len(draws) for gap in (-1e-9, 1e-9))
+        assert below <= q + 0.03 and upto >= q - 0.03
+
+
+def test_ranges_cover_the_true_lift(spark):
+    """Stores scatter around a known lift of 20%; nine in ten ranges should hold it."""
+    rng = random.Random(12)
+    rows = [(f"C{c}", f"R{r}", 100 * (1.2 + rng.gauss(0, 0.3)), 100.0, None, None, "clean") for c in range(300) for r in range(40)]
+    m = SimpleNamespace(fct_marketing_lift=spark.createDataFrame(
+        rows, "campaign_id string, retailer_id string, actual_units double, expected_units double, actual_sales double, "
+              "expected_sales double, lift_confidence string"))
+    got = causal.headline_lift_intervals(m).collect()
+    assert len(got) == 300 and 0.83 < mean(r.low_pct_lift <= 0.2 <= r.high_pct_lift for r in got) < 0.95
+
+
+def test_phases_around_flights_are_those_of_a_plain_loop(spark):
+    rng = random.Random(5)
+    sales = [(f"S{n}", rng.choice(["R1", "R2"]), rng.choice(["P1", "P2", None]), week(rng.randrange(50)), rng.choice([None, 5.0, 8.0]), 50.0 + n,
+              int(rng.random() < 0.1), int(rng.random() < 0.1)) for n in range(400)]
+    campaigns = [("A", "P1", week(10), week(14) + days(3)), ("B", "P1", week(17), week(18)), ("C", "P2", week(30) + days(2), week(33)),
+                 ("C", "P1", week(30) + days(2), week(33)), ("backwards", "P2", week(9), week(8)), ("keyless", None, week(1), week(9)),
+                 ("endless", "P2", week(45), dt.date(9999, 12, 31))]
+    m = SimpleNamespace(
+        sales_span=(week(0), week(49)), settings=SimpleNamespace(exposure_salt_buckets=2),
+        fct_pos_weekly=spark.createDataFrame(
+            [(*s, 0, 0, None, None, 0, 0) for s in sales],
+            "pos_id string, retailer_id string, product_id string, week_start_date date, units_sold double, gross_sales double, "
+            "is_return_adjustment int, is_confirmed_promo_week int, is_oos int, is_low_stock int, promo_type string, "
+            "expected_discount_pct double, dq_orphaned_retailer_id int, dq_orphaned_product_key int"),
+        dim_campaign=spark.createDataFrame([(*c, int(c[1] is not None), "x", "x", "x") for c in campaigns],
+                                           "campaign_id string, product_id string, start_date date, end_date date, "
+                                           "product_key_is_resolvable int, platform string, funnel_stage string, campaign_type string"),
+        selected_baseline=spark.createDataFrame(
+            [(r, p, 6.0, 60.0, "x", 1.0, 0, 0) for r in ("R1", "R2") for p in ("P1", "P2")],
+            "retailer_id string, product_id string, avg_weekly_units double, avg_weekly_sales double, baseline_method string, "
+            "seasonality_index double, dq_null_avg_units int, has_multiple_baseline_methods int"))
+    expected = {}
+    for campaign, product, start, end in campaigns:
+        if product is None or start > end:
+            continue
+        for _, retailer, sold, at, units, value, returned, promo in sales:
+            phase = "during" if start <= at <= end else "before" if start - days(56) <= at < start else \
+                "after" if end < at and (at - end).days <= 56 else None
+            taken = any(c != campaign and p == product and s <= at <= e for c, p, s, e in campaigns)
+            if sold == product and phase and not returned and not promo and (phase == "during" or not taken):
+                expected.setdefault((campaign, product, phase), []).append((retailer, at, units, value))
+    rows = causal.lift_after_flight(m).collect()
+    got = {tuple(r)[:3]: r for r in rows}
+    assert got.keys() == expected.keys() and len(rows) == len(got) == 14
+    for key, own in expected.items():
+        r, known, value = got[key], [x[2] for x in own if x[2] is not None], sum(x[3] for x in own)
+        assert (r.retailers, r.weeks) == (len({x[0] for x in own}), len({x[1] for x in own}))
+        assert (r.actual_units, r.expected_units, r.actual_sales, r.expected_sales) == (sum(known), 6 * len(known), value, 60 * len(own))
+        assert (r.pct_unit_lift, r.pct_sales_lift) == pytest.approx((mean(known) / 6 - 1, value / len(own) / 60 - 1))
