@@ -70,10 +70,11 @@ class ToxicityModel:
         if self._matcher is None:
             self._matcher = ahocorasick.Automaton()
             for phrase, weight in self.lexicon.items():
-                self._matcher.add_word(phrase, weight)
+                self._matcher.add_word(re.sub(r"(?<=\S) (?=\S)", "  ", phrase), weight)
             self._matcher.make_automaton()
         folded = fold(text)
-        total = sum(weight for _, weight in self._matcher.iter_long(folded + " "))
+        # Two spaces between words: an entry may end with one, and the next still has its own to begin with.
+        total = sum(weight for _, weight in self._matcher.iter_long(folded.replace(" ", "  ") + " "))
         return 1.0, float(total > 0), min(total, 50.0) / 10, min(total / math.log2(2 + len(folded)), 5.0)
 
     def score(self, text: str | None) -> float:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 8192
+# Candidates searched together: up to CANDIDATE_BLOCK, in at least SPREAD blocks as long as these keep LEAST_BLOCK rows.
+CANDIDATE_BLOCK, LEAST_BLOCK, SPREAD = 8192, 512, 64
 # Standard deviations of the estimate's error within its bound: fewer than one in ten thousand lie beyond.
 ERROR_WIDTH = 4.0
 
@@ -56,11 +57,14 @@ def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
 
 
-def _blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Rows gathered by a hash of their id and vector into blocks of about `size`, one row each."""
-    n = max(1, -(-rows.count() // size))
-    return (rows.groupBy(F.pmod(F.xxhash64("id", "vector"), F.lit(n)).alias("block"), F.size("vector").alias("size"))
-            .agg(F.collect_list("id").alias("ids"), F.flatten(F.collect_list("vector")).alias("values")))
+def _blocks(rows: DataFrame, n: int) -> DataFrame:
+    """Rows gathered by a hash of their id and vector into n blocks, one row each and at most one vector length.
+
+    The number of partitions is given, as little data can mean much work.
+    """
+    dealt = rows.withColumns({"block": F.pmod(F.xxhash64("id", "vector"), F.lit(n)), "size": F.size("vector")})
+    return dealt.repartition(2 * n, "block").groupBy("block", "size").agg(
+        F.collect_list("id").alias("ids"), F.flatten(F.collect_list("vector")).alias("values"))
 
 
 def nearest(table: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -76,8 +80,13 @@ def nearest(table: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vec
     usable = _usable(table, id_col, vector_col).where("id is not null")
     asked = _usable(table.where(is_query), id_col, vector_col).where("id is not null")
     asked = asked.groupBy("id").agg(F.min("vector").alias("vector"))
-    queries = _blocks(asked, QUERY_BLOCK).select("size", F.col("ids").alias("query_ids"), F.col("values").alias("asked"))
-    pairs = _blocks(usable, CANDIDATE_BLOCK).select("size", "ids", "values").join(queries, "size")
+    rows = usable.count()
+    n = max(1, -(-rows // CANDIDATE_BLOCK), min(SPREAD, rows // LEAST_BLOCK))
+    # Queries go to every block of candidates. The block's number in the key spreads the search over tasks.
+    queries = _blocks(asked, max(1, -(-asked.count() // QUERY_BLOCK))).select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("block"), "size",
+        F.col("ids").alias("query_ids"), F.col("values").alias("asked"))
+    pairs = _blocks(usable, n).join(queries, ["block", "size"]).select("size", "ids", "values", "query_ids", "asked")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -210,3 +210,10 @@ def test_pipeline_on_odd_rows(spark, odd):
     assert {"doc_id", "text", "lang", "source", "n_chars", "token_ids"} <= set(done.columns)
     assert 0 < done.count() < 1000
     assert sorted(r.position for r in done.select("position").collect()) == list(range(done.count()))
+
+
+def test_neighbouring_entries_both_count():
+    # Made-up insults: whole words side by side, one of them inside a harmless phrase.
+    model = toxicity.ToxicityModel({" idiot ": 3.0, " stupid ": 4.0, " clown": 5.0, toxicity.fold("clown fish"): 0.0})
+    weights = [model.measures(t)[2] * 10 for t in ("you idiot stupid  clown", "Idiot,stupid", "a clown fish", " st​up1d idiot!", "idiotic")]
+    assert weights == [12.0, 7.0, 0.0, 7.0, 0.0]
