@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERY_BLOCK = 1024
-# Candidates searched together: up to CANDIDATE_BLOCK, in at least SPREAD blocks as long as these keep LEAST_BLOCK rows.
-CANDIDATE_BLOCK, LEAST_BLOCK, SPREAD = 8192, 512, 64
+# Candidates are searched in blocks of about CANDIDATE_BLOCK rows, and in at least SPREAD blocks, to keep all tasks busy.
+CANDIDATE_BLOCK, SPREAD = 8192, 32
 # Standard deviations of the estimate's error within its bound: fewer than one in ten thousand lie beyond.
 ERROR_WIDTH = 4.0
 
@@ -80,8 +80,7 @@ def nearest(table: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vec
     usable = _usable(table, id_col, vector_col).where("id is not null")
     asked = _usable(table.where(is_query), id_col, vector_col).where("id is not null")
     asked = asked.groupBy("id").agg(F.min("vector").alias("vector"))
-    rows = usable.count()
-    n = max(1, -(-rows // CANDIDATE_BLOCK), min(SPREAD, rows // LEAST_BLOCK))
+    n = max(SPREAD, -(-usable.count() // CANDIDATE_BLOCK))
     # Queries go to every block of candidates. The block's number in the key spreads the search over tasks.
     queries = _blocks(asked, max(1, -(-asked.count() // QUERY_BLOCK))).select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("block"), "size",
@@ -98,8 +97,8 @@ def nearest(table: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vec
                     near = near[ids[near] != query_id]
                     scores = np.einsum("ij,j->i", candidates[near], query)
                     best = np.lexsort((ids[near], -scores))[:k]
-                    found.append(pd.DataFrame({"query_id": query_id, "near_id": ids[near][best], "score": scores[best]}))
-                yield pd.concat(found)
+                    found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
+                yield pd.DataFrame(dict(zip(("query_id", "near_id", "score"), map(np.concatenate, zip(*found)))))
 
     best = pairs.mapInPandas(search, "query_id long, near_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "near_id")
