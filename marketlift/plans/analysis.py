@@ -249,6 +249,8 @@ def top_campaigns_by_clean_lift(m: Models, k: int = 20) -> DataFrame:
 
 # -- point of sale --------------------------------------------------------------------------
 def average_selling_price(m: Models) -> DataFrame:
+    """Sales by units per retailer and product, without returns. Overlapping promotions count a sale once; a sale under
+    a SKU that several products share counts once for each of them."""
     rows = pos_once(m).where(
         F.col("product_id").isNotNull() & (F.col("is_return_adjustment") == 0)
         & F.col("units_sold").isNotNull() & F.col("gross_sales").isNotNull()
