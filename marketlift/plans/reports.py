@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marketlift.functions.parse import exact_sum, ratio, round_half_up
 from marketlift.functions.text import squash_spaces_lower
-from marketlift.operators import facts
 from marketlift.operators.dedup import keep_first
 from marketlift.operators.metrics import compute_lift, efficiency_metrics
 from marketlift.plans.analysis import headline_lift, retailer_duplicate_clusters
@@ -96,9 +95,7 @@ def monthly_marketing_scorecard(m: Models) -> DataFrame:
 
 def rpt_marketing_effectiveness_iso(m: Models) -> DataFrame:
     """The effectiveness report with spend and funnel totals of Monday-to-Sunday weeks, the days the sales week covers."""
-    return facts.assemble_effectiveness(
-        m.fct_marketing_lift, m.dim_campaign, m.dim_product, m.dim_retailer,
-        m.campaign_weekly_spend("iso"), m.campaign_weekly_funnel("iso"))
+    return m.report_rows(m.fct_pos_weekly, "iso")
 
 
 def lift_by_baseline_method(m: Models) -> DataFrame:

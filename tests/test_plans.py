@@ -71,3 +71,17 @@ def test_analysis_plans_have_no_cartesian_or_python(m, name):
         assert bad not in plan, (name, bad)
     if name not in ONE_ROW_SIDE:
         assert "BroadcastNestedLoopJoin" not in plan, name
+
+
+@pytest.mark.parametrize("name", ["fct_marketing_lift", "rpt_marketing_effectiveness"])
+def test_nothing_is_joined_or_shuffled_after_sales_meet_campaigns(spark, sf001, name):
+    """Sales and campaigns of a product multiply, so rows made of both only get written."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(Models.from_location(spark, sf001).table(name))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    last_join = plan[plan.index("Join"):].splitlines()[0]
+    assert "week_start_date" in last_join and "product_id" in last_join, last_join
+    assert "Exchange" not in plan[:plan.index("Join")]
