@@ -141,16 +141,18 @@ def lift_merged_retailers(m: Models, duplicates: DataFrame | None = None) -> Dat
         duplicates = retailer_duplicate_clusters(m)
     kept = duplicates.select("retailer_id", F.col("cluster_id").alias("kept_id"))
     # Overlapping promotions repeat a sale in the fact; here it counts once.
-    sales = m.lift_rows(m.fct_pos_weekly, ["pos_id"]).dropDuplicates(["campaign_id", "product_id", "pos_id"])
+    sales = m.measured_sales(m.fct_pos_weekly, ["pos_id"]).dropDuplicates(["product_id", "pos_id"])
     measures = ["actual_units", "actual_sales", "expected_units", "expected_sales"]
     labels = F.array(*map(F.lit, LABELS))
     merged = sales.join(kept, "retailer_id", "left").groupBy(
-        "campaign_id", "product_id", F.coalesce("kept_id", "retailer_id").alias("merged_id"), "week_start_date"
+        "product_id", F.coalesce("kept_id", "retailer_id").alias("merged_id"), "week_start_date"
     ).agg(
         F.count_distinct("retailer_id").alias("source_retailers"),
         *[F.when(F.count(c) == F.count(F.lit(1)), exact_sum(c)).alias(c) for c in measures],
         F.element_at(labels, F.min(F.array_position(labels, F.col("lift_confidence"))).cast("int")).alias("lift_confidence"))
-    return compute_lift(merged).select(
+    # All campaigns of a week see the same totals, so these are added up before campaigns repeat them.
+    campaigns = m.campaign_weeks(m.fct_pos_weekly).select("campaign_id", "product_id", "week_start_date").distinct()
+    return compute_lift(merged).join(campaigns, ["product_id", "week_start_date"]).select(
         "campaign_id", "product_id", F.col("merged_id").alias("retailer_id"), "week_start_date", "source_retailers",
         *measures, "absolute_unit_lift", "pct_unit_lift", "absolute_sales_lift", "pct_sales_lift", "lift_confidence")
 
