@@ -85,3 +85,12 @@ def test_nothing_is_joined_or_shuffled_after_sales_meet_campaigns(spark, sf001,
     last_join = plan[plan.index("Join"):].splitlines()[0]
     assert "week_start_date" in last_join and "product_id" in last_join, last_join
     assert "Exchange" not in plan[:plan.index("Join")]
+
+
+def test_merged_retailers_are_added_up_before_campaigns_repeat_them(spark, m):
+    from marketlift.plans import reports
+
+    none = spark.createDataFrame([], "retailer_id string, cluster_id string")
+    plan = _plan(reports.lift_merged_retailers(m, none))
+    after_join = plan[:plan.index("Join")]
+    assert "Aggregate" not in after_join and "Exchange" not in after_join
