@@ -94,3 +94,10 @@ def test_merged_retailers_are_added_up_before_campaigns_repeat_them(spark, m):
     plan = _plan(reports.lift_merged_retailers(m, none))
     after_join = plan[:plan.index("Join")]
     assert "Aggregate" not in after_join and "Exchange" not in after_join
+
+
+def test_sales_counted_once_carry_only_the_columns_asked_for(m):
+    from marketlift.plans import analysis
+
+    assert set(analysis.pos_once(m, ["units_sold"]).columns) == {
+        "pos_id", "retailer_id", "product_key_raw", "week_start_date", "product_id", "units_sold", "is_confirmed_promo_week"}
