@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_frames
+from rawtables import write_raw_tables
 from marketlift.plans.incremental import DailyMerge, lift_refresh, performance_upsert, pos_upsert
 from marketlift.plans.jobs import open_models
 from marketlift.sources.raw import read_raw_table
@@ -65,6 +67,21 @@ def test_pos_upsert_equals_staging(spark, m):
     assert diff_frames(out.toPandas(), m.stg_pos_weekly.toPandas()) is None
 
 
+def test_a_commit_writes_only_the_weeks_of_its_loads(spark, tmp_path):
+    # Made-up sales: the second load restates one of two weeks.
+    def sale(pos_id, week, units, loaded):
+        return {"pos_id": pos_id, "retailer_id": "R1", "product_key": "P1", "week_start_date": week, "units_sold": units,
+                "_loaded_at": dt.datetime.fromisoformat(loaded)}
+
+    sales = [sale("A", "2024-01-01", "5", "2024-01-20T12:00"), sale("B", "2024-01-08", "6", "2024-01-20T12:00"),
+             sale("C", "2024-01-08", "4", "2024-01-21T12:00")]
+    made_up = open_models(spark, write_raw_tables(spark, str(tmp_path), {"retail_pos_weekly_raw": sales}), purpose="tests")
+    root = _folder(spark, "weeks")
+    out = pos_upsert(spark, made_up, root, days_per_commit=1)
+    assert {(r["pos_id"], r["dq_duplicate_grain"]) for r in out.collect()} == {("A", 0), ("C", 1)}
+    assert [r["pos_id"] for r in BatchState(spark, root).read("pos").collect()] == ["C"]
+
+
 def test_lift_refresh_equals_full_rebuild(spark, m):
     root = _folder(spark, "lift")
     lift_refresh(spark, m, root, days_per_commit=365, max_commits=2)
