@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from marketlift.functions.calendar import prior_monday
 from marketlift.functions.parse import flag, ratio
-from marketlift.operators.dedup import keep_first, merge_keep_first
+from marketlift.operators.dedup import keep_first
 from marketlift.operators.funnel import event_rules, map_funnel_events
 from marketlift.plans import staging
+from marketlift.plans.incremental import merged_weeks
 from marketlift.plans.models import DQ_COUNTERS, WEEKLY_FUNNEL_COLUMNS, WEEKLY_SPEND_COLUMNS, Models
 from marketlift.sources.schemas import raw_schema
 from marketlift.streaming.state import BatchState
@@ -173,8 +174,6 @@ def stream_weekly_funnel(spark: SparkSession, models: Models, landing: str, chec
 
 # -- point-of-sale quality counters ---------------------------------------------------------------
 POS_COUNTERS = DQ_COUNTERS["stg_pos_weekly"]
-def pos_order():
-    return [F.col("units_sold"), F.col("pos_id")]
 
 
 def stream_pos_quality_counters(spark: SparkSession, models: Models, landing: str, checkpoint: str,
@@ -182,53 +181,26 @@ def stream_pos_quality_counters(spark: SparkSession, models: Models, landing: st
     """Point-of-sale flag counters kept current on deduplicated rows.
 
     The kept row of each (retailer, key, week) grain and its raw-row count are
-    stored; per micro-batch the touched grains are re-decided, and the counters
-    move by the flags of the new kept rows minus those of the old ones, so a late
-    row that replaces a grain's kept row moves the counts accordingly.
+    stored, and the counters of each sales week. A micro-batch decides the grains of
+    its weeks anew and counts these weeks again, so a late row that replaces a
+    grain's kept row moves the counts accordingly.
     """
-    state = BatchState(spark, f"{checkpoint}/state")
-    grain = staging.POS_GRAIN
+    state = BatchState(spark, f"{checkpoint}/state", weekly=["grains", "counters"])
     products, retailers = models.raw["products_raw"], models.raw["retailers_raw"]
 
-    def flags(winners: DataFrame) -> DataFrame:
-        staged = staging.finish_pos(winners, products, retailers, models.canon)
-        return staged.agg(*[F.count_if(F.col(f) == 1).alias(f) for f in POS_COUNTERS])
+    def count(written: dict[str, DataFrame]) -> DataFrame:
+        staged = staging.finish_pos(written["grains"], products, retailers, models.canon)
+        return staged.groupBy("week_start_date").agg(*[F.count_if(F.col(f) == 1).alias(f) for f in POS_COUNTERS])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if _skip(state, batch_id):
-            return
-        prev = state.committed()
-        old_state = state.read("grains", prev) if prev is not None else None
-        typed = staging.type_pos(batch)
-        touched = typed.select(*grain).distinct()
-        if old_state is None:
-            old_touched = None
-            untouched = None
-        else:
-            cond = [old_state[k].eqNullSafe(touched[k]) for k in grain]
-            old_touched = old_state.join(touched, cond, "left_semi")
-            untouched = old_state.join(touched, cond, "left_anti")
-        new_touched = merge_keep_first(old_touched, typed, grain, pos_order())
-        grains = new_touched if untouched is None else untouched.unionByName(new_touched)
-        plus = flags(new_touched)
-        counters = plus.select(*[F.col(f).cast("long").alias(f) for f in POS_COUNTERS])
-        if old_touched is not None:
-            minus = flags(old_touched).select(*[F.col(f).alias(f"__m_{f}") for f in POS_COUNTERS])
-            counters = counters.join(minus, how="inner", on=F.lit(True)).select(
-                *[(F.col(f) - F.col(f"__m_{f}")).alias(f) for f in POS_COUNTERS]
-            )
-        old_counts = state.read("counters", prev) if prev is not None else None
-        if old_counts is not None:
-            o = old_counts.select(*[F.col(f).alias(f"__o_{f}") for f in POS_COUNTERS])
-            counters = counters.join(o, how="inner", on=F.lit(True)).select(
-                *[(F.col(f) + F.col(f"__o_{f}")).alias(f) for f in POS_COUNTERS]
-            )
-        state.commit(batch_id, {"grains": grains, "counters": counters})
+        if not _skip(state, batch_id):
+            state.commit(batch_id, merged_weeks(state, "grains", batch) | {"counters": count})
 
     _run(_file_stream(spark, "retail_pos_weekly_raw", landing, files_per_batch), checkpoint, process)
-    counters = state.read("counters")
-    if counters is None:
-        counters = spark.createDataFrame([tuple([0] * len(POS_COUNTERS))], ", ".join(f"{f} long" for f in POS_COUNTERS))
+    weeks = state.read_weeks("counters")
+    if weeks is None:
+        weeks = spark.createDataFrame([], ", ".join(f"{f} long" for f in POS_COUNTERS))
+    counters = weeks.agg(*[F.sum(f).alias(f) for f in POS_COUNTERS])
     long = counters.select(
         F.lit("stg_pos_weekly").alias("source_table"),
         F.explode(F.array(*[F.struct(F.lit(f).alias("dq_flag"), F.col(f).alias("count_flagged"))
