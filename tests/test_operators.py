@@ -46,6 +46,17 @@ def test_keep_first_matches_sorting(spark):
     assert got == expected
 
 
+def test_rows_reach_their_key_unsorted(spark):
+    """What a task reads is not sorted as a whole: a large file would spill to disk."""
+    df = spark.createDataFrame([("a", 1.0, "x")], "k string, u double, name string")
+    merged = merge_keep_first(None, df, ["k"], [F.col("u"), F.col("name")])
+    for first in (keep_first(df, ["k"], [F.col("u"), F.col("name")], "n"), merged):
+        plan = first._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        before_shuffle = plan.split("Exchange hashpartitioning")[1]
+        assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
 def test_merge_keep_first_in_pieces_equals_one_shot(spark):
     rows = _random_rows(2, 200)
     schema = "k string, g int, u double, pid string, seq int"
