@@ -56,9 +56,9 @@ def stream_weekly_spend(spark: SparkSession, models: Models, landing: str, check
     """Weekly campaign spend kept current from a stream of performance loads.
 
     Per micro-batch: the first-loaded row of each id in the batch, minus ids
-    counted earlier (their ids are kept in an append-only log), is cleaned
-    and aggregated; the weekly
-    totals are merged into the stored result and the changed weeks are published.
+    counted earlier, is cleaned and added to an append-only log. From there, without
+    cleaning it again, it is aggregated and merged into the stored weekly totals, and
+    the changed weeks are published.
     """
     state = BatchState(spark, f"{checkpoint}/state")
     std = models.settings.standard_attribution_window
@@ -70,23 +70,31 @@ def stream_weekly_spend(spark: SparkSession, models: Models, landing: str, check
         first = keep_first(batch, ["performance_id"], [F.col("_ingest_seq")]).drop("__rows")
         done_batches = [b for b in state_batches(state) if prev is not None and b <= prev]
         if done_batches:
-            seen = spark.read.parquet(*[state.table_path("new_ids", b) for b in done_batches])
+            seen = spark.read.parquet(*[state.table_path("new_ids", b) for b in done_batches]).select("performance_id")
             first = first.join(seen, "performance_id", "left_anti")
-        new_ids = first.select("performance_id")
-        rows = staging.clean_performance(first.withColumn("dq_duplicate_record", F.lit(0)), models.canon)
-        rows = rows.where((F.col("attribution_window") == std) & (F.col("dq_null_spend") == 0))
-        delta = rows.groupBy("campaign_id", prior_monday(F.col("activity_date")).alias("week_start_date")).agg(
-            F.sum(F.col("spend").cast("decimal(28,6)")).alias("weekly_spend"),
-            F.sum("impressions").alias("weekly_impressions"),
-            F.sum("clicks").alias("weekly_clicks"),
-            F.sum("conversions").alias("weekly_conversions"),
-            F.sum(F.col("revenue_attributed").cast("decimal(28,6)")).alias("weekly_revenue_attributed"),
-        )
+        new = staging.clean_performance(first.withColumn("dq_duplicate_record", F.lit(0)), models.canon).select(
+            "performance_id", "campaign_id", prior_monday(F.col("activity_date")).alias("week_start_date"), "attribution_window",
+            "dq_null_spend", "spend", "impressions", "clicks", "conversions", "revenue_attributed")
         old = state.read("totals", prev) if prev is not None else None
-        totals = _add_totals(old, delta, ["campaign_id", "week_start_date"], _SPEND_SUMS)
-        changed = totals.join(delta.select("campaign_id", "week_start_date"),
-                              ["campaign_id", "week_start_date"], "left_semi")
-        state.commit(batch_id, {"new_ids": new_ids, "totals": totals, "updates": _spend_ratios(changed)})
+        keys = ["campaign_id", "week_start_date"]
+
+        def counted(written: dict[str, DataFrame]) -> DataFrame:
+            return written["new_ids"].where((F.col("attribution_window") == std) & (F.col("dq_null_spend") == 0))
+
+        def totals(written: dict[str, DataFrame]) -> DataFrame:
+            delta = counted(written).groupBy(*keys).agg(
+                F.sum(F.col("spend").cast("decimal(28,6)")).alias("weekly_spend"),
+                F.sum("impressions").alias("weekly_impressions"),
+                F.sum("clicks").alias("weekly_clicks"),
+                F.sum("conversions").alias("weekly_conversions"),
+                F.sum(F.col("revenue_attributed").cast("decimal(28,6)")).alias("weekly_revenue_attributed"),
+            )
+            return _add_totals(old, delta, keys, _SPEND_SUMS)
+
+        def updates(written: dict[str, DataFrame]) -> DataFrame:
+            return _spend_ratios(written["totals"].join(counted(written).select(*keys).distinct(), keys, "left_semi"))
+
+        state.commit(batch_id, {"new_ids": new, "totals": totals, "updates": updates})
 
     _run(_file_stream(spark, "marketing_performance_raw", landing, files_per_batch), checkpoint, process)
     totals = state.read("totals")

@@ -129,6 +129,22 @@ def test_stream_weekly_spend_survives_restart(spark, m, odd):
     assert diff_frames(out.toPandas(), m.campaign_weekly_spend().toPandas()) is None
 
 
+def test_stream_weekly_spend_cleans_a_batch_once(spark, m, odd, monkeypatch):
+    """Only the log of new rows is computed from the loads; the other tables are computed from it."""
+    commit, from_loads = BatchState.commit, []
+
+    def spied(state, batch, tables):
+        from_loads.append([name for name, table in tables.items() if not callable(table)])
+        commit(state, batch, tables)
+
+    monkeypatch.setattr(BatchState, "commit", spied)
+    folder = _folder(spark, "stream_once")
+    landing = _land(spark, odd, "marketing_performance_raw", ["_loaded_at", "_ingest_seq"], 2, folder)
+    out = stream_jobs.stream_weekly_spend(spark, m, landing, f"{folder}/cp")
+    assert from_loads and all(names == ["new_ids"] for names in from_loads)
+    assert diff_frames(out.toPandas(), m.campaign_weekly_spend().toPandas()) is None
+
+
 def test_stream_weekly_funnel(spark, m, odd):
     folder = _folder(spark, "stream_funnel")
     landing = _land(spark, odd, "platform_funnel_events_raw", ["event_id"], 4, folder)
