@@ -10,7 +10,7 @@ import pytest
 from compare import diff_frames
 from marketlift.plans import build, checks
 from marketlift.plans.models import MODEL_TABLES, Models
-from marketlift.plans.refresh import Refresh, count_changes
+from marketlift.plans.refresh import Refresh, count_changes, count_joined_changes
 from marketlift.streaming import jobs as stream_jobs
 from rawtables import write_raw_tables
 
@@ -90,6 +90,18 @@ def test_changes_count_repeated_and_null_rows(spark):
     assert count_changes(before, after) == (2, 2) and count_changes(before, before) == (0, 0)
 
 
+def test_changes_of_a_join_are_counted_without_joining(spark, monkeypatch):
+    """Made-up halves with repeated, NULL, changed, new and lost rows, and a key that only one side has."""
+    sold = [spark.createDataFrame(rows, "k int, sale string") for rows in (
+        [(1, "a"), (1, "a"), (1, None), (2, "b"), (3, "c"), (None, "d")], [(1, "a"), (1, None), (1, "e"), (2, "b"), (2, "b"), (4, "f")])]
+    weeks = [spark.createDataFrame(rows, "k int, campaign string") for rows in (
+        [(1, "x"), (1, "y"), (2, "x"), (2, None), (3, "z"), (None, "x")], [(1, "x"), (1, "x"), (1, "y"), (2, "x"), (4, "z")])]
+    expected = count_changes(*[s.join(w, "k") for s, w in zip(sold, weeks)])
+    assert min(expected) > 0
+    monkeypatch.setattr("marketlift.plans.refresh.count_changes", None)
+    assert count_joined_changes(*zip(sold, weeks), ["k"]) == expected
+
+
 def test_streams_count_rows_under_a_shared_sku_once(spark, folder, tmp_path):
     m = Models.from_location(spark, folder)
     assert m.dim_campaign.where("campaign_id = 'C1'").count() == 2
