@@ -87,6 +87,12 @@ def test_nothing_is_joined_or_shuffled_after_sales_meet_campaigns(spark, sf001,
     assert "Exchange" not in plan[:plan.index("Join")]
 
 
+def test_campaigns_spread_over_weeks_are_not_broadcast(spark, sf001):
+    """Their size is known only after they are spread, and grows many times over."""
+    plan = _plan(Models.from_location(spark, sf001).fct_marketing_lift)
+    assert plan[:plan.index("Join")].split()[-1].endswith("SortMerge")
+
+
 def test_merged_retailers_are_added_up_before_campaigns_repeat_them(spark, m):
     from marketlift.plans import reports
 
